@@ -62,3 +62,23 @@ def series_values(readings: DataFrame, sensor_dim: DataFrame) -> DataFrame:
         reading_value(F.col("float_reading"), F.col("int_reading")).alias("value"),
         "int_reading", "float_reading",
     )
+
+
+# The same facts and series rows for DuckDB over the three tables; used to
+# test the plans above and as the base of every query's test SQL.
+FACTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sensor_readings)
+SELECT r.sensor_reading_id, r.timestamp, r.int_reading, r.float_reading, r.bool_reading,
+       r.sensor_id, s.sensor_type, s.location_id, l.latitude, l.longitude, l.region,
+       l.country, l.alpha_3
+FROM r JOIN sensors s ON r.sensor_id = s.sensor_id
+       JOIN locations l ON s.location_id = l.location_id
+"""
+
+SERIES_SQL = f"""
+SELECT sensor_id, sensor_reading_id, sensor_type, location_id, region, country,
+       CASE WHEN region IS NULL THEN 'country' ELSE 'station' END AS level,
+       timestamp AS date, CAST(year(timestamp) AS INTEGER) AS year,
+       coalesce(float_reading, CAST(int_reading AS DOUBLE)) AS value
+FROM ({FACTS_SQL}) f
+"""

@@ -120,3 +120,64 @@ def table_count(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of the same results, used as tests of the plans above.
+CHECK_ONE_READING_SQL = """
+SELECT DISTINCT sensor_reading_id,
+       CAST((int_reading IS NOT NULL)::INT + (float_reading IS NOT NULL)::INT + (bool_reading IS NOT NULL)::INT
+            AS INTEGER) AS set
+FROM sensor_readings
+WHERE (int_reading IS NOT NULL)::INT + (float_reading IS NOT NULL)::INT + (bool_reading IS NOT NULL)::INT > 1
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT 'locations' AS table_name, location_id AS id, count(*) AS rows FROM locations GROUP BY location_id
+HAVING location_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'sensors', sensor_id, count(*) FROM sensors GROUP BY sensor_id HAVING sensor_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'sensor_readings', sensor_reading_id, count(*) FROM sensor_readings GROUP BY sensor_reading_id
+HAVING sensor_reading_id IS NULL OR count(*) > 1
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT DISTINCT 'sensors' AS table_name, sensor_id AS id, location_id AS ref FROM sensors
+WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM locations WHERE location_id IS NOT NULL)
+UNION
+SELECT DISTINCT 'sensor_readings', sensor_reading_id, sensor_id FROM sensor_readings
+WHERE sensor_id IS NOT NULL AND sensor_id NOT IN (SELECT sensor_id FROM sensors WHERE sensor_id IS NOT NULL)
+"""
+
+CHECK_DOMAINS_SQL = """
+SELECT DISTINCT 'locations' AS table_name, 'region' AS column_name, location_id AS id,
+       CAST(length(region) AS INTEGER) AS length FROM locations WHERE length(region) > 60
+UNION SELECT DISTINCT 'locations', 'country', location_id, CAST(length(country) AS INTEGER) FROM locations
+      WHERE length(country) > 60
+UNION SELECT DISTINCT 'locations', 'alpha_3', location_id, CAST(length(alpha_3) AS INTEGER) FROM locations
+      WHERE length(alpha_3) > 3
+UNION SELECT DISTINCT 'sensors', 'sensor_type', sensor_id, CAST(length(sensor_type) AS INTEGER) FROM sensors
+      WHERE length(sensor_type) > 100
+"""
+
+VALIDATE_WAREHOUSE_SQL = f"""
+SELECT DISTINCT 'one_reading' AS rule, 'sensor_readings' AS table_name, sensor_reading_id AS row_id
+FROM ({CHECK_ONE_READING_SQL}) a
+UNION SELECT 'primary_key', table_name, id FROM ({CHECK_PRIMARY_KEY_SQL}) b
+UNION SELECT 'foreign_key', table_name, id FROM ({CHECK_FOREIGN_KEY_SQL}) c
+UNION SELECT 'domain', table_name, id FROM ({CHECK_DOMAINS_SQL}) d
+"""
+
+DUPLICATE_NATURAL_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT sensor_id, timestamp, sensor_reading_id, int_reading, float_reading FROM sensor_readings)
+SELECT sensor_id, timestamp, count(DISTINCT sensor_reading_id) AS ids,
+       count(DISTINCT int_reading) + count(DISTINCT float_reading) AS values,
+       min(sensor_reading_id) AS min_id, max(sensor_reading_id) AS max_id
+FROM r GROUP BY sensor_id, timestamp HAVING count(DISTINCT sensor_reading_id) >= 2
+"""
+
+TABLE_COUNT_SQL = """
+SELECT 'locations' AS table_name, count(*) AS row_count FROM locations
+UNION ALL SELECT 'sensors', count(*) FROM sensors
+UNION ALL SELECT 'sensor_readings', count(*) FROM sensor_readings
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from climaframe.operators.facts import SERIES_SQL
+
 SERIES_ORDER = ["date", "sensor_reading_id"]
 
 
@@ -183,3 +185,108 @@ def latest_readings(values: DataFrame, n: int = 5) -> DataFrame:
     ranked = values.withColumn("pos", F.row_number().over(w))
     return ranked.filter(F.col("pos") <= n).select(
         "sensor_id", "pos", "sensor_reading_id", "date", "value")
+
+
+# DuckDB statements of the same results over the three warehouse tables,
+# used as tests of the plans above.  Each starts from the series rows.
+
+RESAMPLE_YEAR_MEAN_SQL = f"""
+WITH v AS ({SERIES_SQL}),
+y AS (SELECT sensor_id, year, avg(value) AS mean, count(value) AS n FROM v GROUP BY sensor_id, year),
+s AS (SELECT sensor_id, min(year) AS lo, max(year) AS hi FROM y GROUP BY sensor_id),
+sp AS (SELECT sensor_id, CAST(unnest(generate_series(lo, hi)) AS INTEGER) AS year FROM s)
+SELECT sp.sensor_id, sp.year, y.mean, coalesce(y.n, 0) AS n
+FROM sp LEFT JOIN y USING (sensor_id, year)
+"""
+
+RESAMPLE_YEAR_MEDIAN_SQL = f"""
+WITH v AS ({SERIES_SQL}),
+y AS (SELECT sensor_id, year, median(value) AS median FROM v GROUP BY sensor_id, year),
+s AS (SELECT sensor_id, min(year) AS lo, max(year) AS hi FROM y GROUP BY sensor_id),
+sp AS (SELECT sensor_id, CAST(unnest(generate_series(lo, hi)) AS INTEGER) AS year FROM s)
+SELECT sp.sensor_id, sp.year, y.median FROM sp LEFT JOIN y USING (sensor_id, year)
+"""
+
+RESAMPLE_YEAR_SUM_SQL = f"""
+WITH v AS (SELECT * FROM ({SERIES_SQL}) WHERE region IS NULL AND sensor_type = 'co2'),
+y AS (SELECT year, sum(value) AS total FROM v GROUP BY year),
+sp AS (SELECT CAST(unnest(generate_series(min(year), max(year))) AS INTEGER) AS year FROM y)
+SELECT sp.year, coalesce(y.total, 0.0) AS total FROM sp LEFT JOIN y USING (year)
+"""
+
+SERIES_SPAN_SQL = f"""
+SELECT sensor_id, min(year) AS first_year, max(year) AS last_year,
+       count(DISTINCT sensor_reading_id) AS readings, count(value) AS with_value
+FROM ({SERIES_SQL}) v GROUP BY sensor_id
+"""
+
+MISSING_PROFILE_SQL = f"""
+WITH m AS (SELECT sensor_id, year, count(*) AS count FROM ({SERIES_SQL}) v
+           WHERE value IS NULL GROUP BY sensor_id, year),
+b AS (SELECT sensor_id, min(year) AS lo, max(year) AS hi FROM m GROUP BY sensor_id),
+binned AS (
+  SELECT m.sensor_id,
+         CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((year - lo) * 50 / (hi - lo)) AS INTEGER) + 1, 50) END AS bin,
+         sum(count) AS count
+  FROM m JOIN b USING (sensor_id) GROUP BY ALL),
+sp AS (SELECT sensor_id, CAST(unnest(generate_series(1, 50)) AS INTEGER) AS bin FROM b)
+SELECT 'year' AS kind, sensor_id, year, CAST(NULL AS INTEGER) AS bin, count FROM m
+UNION ALL
+SELECT 'bin', sp.sensor_id, CAST(NULL AS INTEGER), sp.bin, CAST(coalesce(binned.count, 0) AS BIGINT)
+FROM sp LEFT JOIN binned USING (sensor_id, bin)
+"""
+
+SAMPLING_INTERVAL_SQL = f"""
+WITH d AS (SELECT DISTINCT sensor_id, date FROM ({SERIES_SQL}) v),
+g AS (SELECT sensor_id, date,
+             CAST(date - lag(date) OVER (PARTITION BY sensor_id ORDER BY date) AS INTEGER) AS gap_days
+      FROM d)
+SELECT sensor_id, date, gap_days, avg(gap_days) OVER (PARTITION BY sensor_id) AS mean_gap_days FROM g
+"""
+
+ROLLING_MEAN_SQL = f"""
+WITH v AS (SELECT * FROM ({SERIES_SQL}) WHERE region IS NULL AND sensor_type = 'temperature'),
+r AS (
+  SELECT sensor_id, sensor_reading_id, date, value,
+    CASE WHEN count(value) OVER w72 = 72 THEN avg(value) OVER w72 END AS mean_72,
+    CASE WHEN count(value) OVER w6 = 6 THEN avg(value) OVER w6 END AS mean_6
+  FROM v
+  WINDOW w72 AS (PARTITION BY sensor_id ORDER BY date, sensor_reading_id ROWS BETWEEN 71 PRECEDING AND CURRENT ROW),
+         w6 AS (PARTITION BY sensor_id ORDER BY date, sensor_reading_id ROWS BETWEEN 5 PRECEDING AND CURRENT ROW))
+SELECT * FROM r WHERE date > DATE '1960-01-01'
+"""
+
+BASELINE_DELTA_SQL = f"""
+WITH v AS (SELECT * FROM ({SERIES_SQL}) WHERE region IS NOT NULL AND sensor_type = 'temperature')
+SELECT sensor_id, region, year, value,
+       value - first(value) OVER (PARTITION BY sensor_id ORDER BY date, sensor_reading_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS delta
+FROM v
+"""
+
+_AUTOCORRELATION_TEMPLATE = """
+x AS (SELECT sensor_id, value, row_number() OVER (PARTITION BY sensor_id ORDER BY {order}) AS t FROM {source}),
+lags AS (SELECT CAST(unnest(generate_series(-10, 10)) AS INTEGER) AS lag),
+den AS (SELECT sensor_id, sum(value * value) AS d FROM x GROUP BY sensor_id),
+num AS (SELECT a.sensor_id, l.lag, sum(a.value * b.value) AS s
+        FROM x a JOIN lags l ON TRUE JOIN x b ON a.sensor_id = b.sensor_id AND b.t = a.t + abs(l.lag)
+        GROUP BY a.sensor_id, l.lag)
+SELECT den.sensor_id, '{form}' AS form, l.lag,
+       CASE WHEN den.d = 0 THEN NULL ELSE coalesce(num.s, 0.0) / den.d END AS r
+FROM den JOIN lags l ON TRUE LEFT JOIN num ON num.sensor_id = den.sensor_id AND num.lag = l.lag
+"""
+
+AUTOCORRELATION_SQL = f"""
+WITH v AS (SELECT * FROM ({SERIES_SQL}) WHERE region IS NULL AND sensor_type = 'temperature' AND value IS NOT NULL),
+yv AS (SELECT sensor_id, year, avg(value) AS value FROM v GROUP BY sensor_id, year),
+monthly AS (WITH {_AUTOCORRELATION_TEMPLATE.format(order='date, sensor_reading_id', source='v', form='monthly')}),
+yearly AS (WITH {_AUTOCORRELATION_TEMPLATE.format(order='year', source='yv', form='yearly')})
+SELECT * FROM monthly UNION ALL SELECT * FROM yearly
+"""
+
+LATEST_READINGS_SQL = f"""
+WITH r AS (SELECT sensor_id, sensor_reading_id, date, value,
+                  CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY date DESC, sensor_reading_id DESC) AS INTEGER) AS pos
+           FROM ({SERIES_SQL}) v)
+SELECT sensor_id, pos, sensor_reading_id, date, value FROM r WHERE pos <= 5
+"""

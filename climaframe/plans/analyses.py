@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from climaframe.operators.facts import SERIES_SQL
 from climaframe.operators.stats import pearson
 
 
@@ -174,3 +175,98 @@ def temp_co2_correlation(values: DataFrame, early_start: str = "1960-01-01", co2
         F.col("year").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
     late = late_temp.unionByName(late_co2)
     return _correlate(early, "1960").unionByName(_correlate(late, "1995"))
+
+
+# DuckDB statements of the same results over the three warehouse tables,
+# used as tests of the plans above.
+_COUNTRY_ROWS = f"(SELECT * FROM ({SERIES_SQL}) s WHERE region IS NULL)"
+
+_WEIGHTS = """
+SELECT rank, country, total,
+       CASE WHEN max(total) OVER () <> min(total) OVER ()
+            THEN (total - min(total) OVER ()) / (max(total) OVER () - min(total) OVER ()) END AS color,
+       CASE WHEN sum(total) OVER () <> 0 THEN total / sum(total) OVER () END AS share
+FROM ranked
+"""
+
+CO2_TOTAL_BY_COUNTRY_SQL = f"""
+WITH c AS (SELECT DISTINCT l.country FROM sensors s JOIN locations l USING (location_id)
+           WHERE l.region IS NULL AND s.sensor_type = 'co2'),
+t AS (SELECT country, sum(value) AS total, count(DISTINCT CASE WHEN value IS NOT NULL THEN year END) AS years
+      FROM {_COUNTRY_ROWS} v WHERE sensor_type = 'co2' GROUP BY country)
+SELECT c.country, coalesce(t.total, 0.0) AS total, coalesce(t.years, 0) AS years
+FROM c LEFT JOIN t USING (country)
+"""
+
+TOP_EMITTERS_SQL = f"""
+WITH totals AS ({CO2_TOTAL_BY_COUNTRY_SQL}),
+top AS (SELECT CAST(row_number() OVER (ORDER BY total DESC, country) AS INTEGER) AS rank, country, total
+        FROM totals ORDER BY total DESC, country LIMIT 10),
+ranked AS (SELECT * FROM top
+           UNION ALL SELECT 11, 'VDR', (SELECT max(total) FROM totals WHERE country = 'Valdoria'))
+{_WEIGHTS}
+"""
+
+TOP_ANOMALIES_SQL = f"""
+WITH t AS (SELECT * FROM {_COUNTRY_ROWS} v WHERE sensor_type = 'temperature' AND value IS NOT NULL),
+peaks AS (SELECT country, max(value) AS total FROM t WHERE year = (SELECT max(year) FROM t) GROUP BY country),
+top AS (SELECT CAST(row_number() OVER (ORDER BY total DESC, country) AS INTEGER) AS rank, country, total
+        FROM peaks ORDER BY total DESC, country LIMIT 10),
+ranked AS (SELECT * FROM top
+           UNION ALL SELECT 11, 'VDR', (SELECT max(total) FROM peaks WHERE country = 'Valdoria'))
+{_WEIGHTS}
+"""
+
+PEAK_ANOMALY_BY_COUNTRY_SQL = f"""
+WITH t AS (SELECT * FROM {_COUNTRY_ROWS} v WHERE sensor_type = 'temperature' AND value IS NOT NULL),
+p AS (SELECT country, max(value) AS peak FROM t GROUP BY country),
+d AS (SELECT t.country, min(t.date) AS peak_date FROM t JOIN p ON t.country = p.country AND t.value = p.peak
+      GROUP BY t.country),
+m AS (SELECT country, max(location_id) AS max_location_id FROM locations GROUP BY country)
+SELECT p.country, p.peak, d.peak_date, m.max_location_id
+FROM p JOIN d USING (country) LEFT JOIN m USING (country)
+"""
+
+MINMAX_SHARE_SQL = f"""
+WITH t AS (SELECT country, year, coalesce(sum(value), 0.0) AS total FROM {_COUNTRY_ROWS} v
+           WHERE sensor_type = 'co2' GROUP BY country, year)
+SELECT country, year, total,
+       CASE WHEN max(total) OVER w <> min(total) OVER w
+            THEN (total - min(total) OVER w) / (max(total) OVER w - min(total) OVER w) END AS scaled,
+       CASE WHEN sum(total) OVER w <> 0 THEN total / sum(total) OVER w END AS share
+FROM t WINDOW w AS (PARTITION BY year)
+"""
+
+ALIGN_SERIES_SQL = f"""
+SELECT country, year,
+       avg(CASE WHEN sensor_type = 'temperature' THEN value END) AS temperature,
+       avg(CASE WHEN sensor_type = 'co2' THEN value END) AS co2
+FROM {_COUNTRY_ROWS} v WHERE sensor_type IN ('temperature', 'co2') GROUP BY country, year
+"""
+
+_CORRELATE = """
+SELECT country, '{form}' AS form, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
+       count(CASE WHEN temperature IS NOT NULL AND co2 IS NOT NULL THEN 1 END) AS n_years,
+       CASE WHEN regr_count(co2, temperature) >= 2 AND regr_sxx(co2, temperature) > 0
+             AND regr_syy(co2, temperature) > 0
+            THEN regr_sxy(co2, temperature) / sqrt(regr_sxx(co2, temperature) * regr_syy(co2, temperature))
+       END AS correlation
+FROM (SELECT country, year,
+             avg(CASE WHEN sensor_type = 'temperature' THEN value END) AS temperature,
+             median(CASE WHEN sensor_type = 'co2' THEN value END) AS co2
+      FROM {source} GROUP BY country, year) y
+GROUP BY country
+"""
+
+TEMP_CO2_CORRELATION_SQL = f"""
+WITH r AS (SELECT * FROM {_COUNTRY_ROWS} v WHERE sensor_type IN ('temperature', 'co2')),
+early AS (SELECT * FROM r WHERE (sensor_type = 'temperature' AND date > DATE '1960-01-01')
+                             OR (sensor_type = 'co2' AND date <= DATE '2013-01-01')),
+lt AS (SELECT * FROM r WHERE sensor_type = 'temperature' AND date > DATE '1995-01-01'),
+span AS (SELECT country, min(year) AS lo, max(year) AS hi FROM lt GROUP BY country),
+late AS (SELECT * FROM lt UNION ALL
+         SELECT r.* FROM r JOIN span USING (country) WHERE r.sensor_type = 'co2' AND r.year BETWEEN lo AND hi)
+{_CORRELATE.format(form='1960', source='early')}
+UNION ALL
+{_CORRELATE.format(form='1995', source='late')}
+"""

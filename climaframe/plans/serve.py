@@ -11,19 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climaframe.operators.facts import FACTS_SQL, SERIES_SQL
+
 STATION_TYPES = ["new_snow", "precipitation", "sunshine", "temperature"]
 COUNTRY_TYPES = ["temperature", "co2"]
 
-# Readings joined to both parents, each sensor_reading_id once.
-FACTS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM sensor_readings)
-SELECT r.sensor_reading_id, r.timestamp, r.int_reading, r.float_reading, r.bool_reading,
-       r.sensor_id, s.sensor_type, s.location_id, l.latitude, l.longitude, l.region,
-       l.country, l.alpha_3
-FROM r JOIN sensors s ON r.sensor_id = s.sensor_id
-       JOIN locations l ON s.location_id = l.location_id
-"""
-
 READING_FACTS_SQL = FACTS_SQL
 
 
@@ -208,13 +200,6 @@ def station_year_panel(values: DataFrame) -> DataFrame:
     )
 
 
-SERIES_SQL = f"""
-SELECT sensor_id, sensor_reading_id, sensor_type, location_id, region, country,
-       timestamp AS date, CAST(year(timestamp) AS INTEGER) AS year,
-       coalesce(float_reading, CAST(int_reading AS DOUBLE)) AS value
-FROM ({FACTS_SQL}) f
-"""
-
 STATION_YEAR_PANEL_SQL = f"""
 SELECT location_id, year, any_value(country) AS country, any_value(region) AS region,
        avg(CASE WHEN sensor_type = 'new_snow' THEN value END) AS new_snow,
