@@ -56,7 +56,7 @@ def strip_footnote(label: Column) -> Column:
     ``'St. Xy 2)'`` becomes ``'St. Xy'``; other characters, case and
     accents are kept.
     """
-    return F.trim(F.regexp_replace(label, r"\s*[0-9]\)\s*$", ""))
+    return F.trim(F.regexp_replace(label, r"\s*[0-9]\)$", ""))
 
 
 def reading_value(float_reading: Column, int_reading: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climaframe.operators import facts as facts_ops
 from climaframe.operators import quality, series, stats
-from climaframe.plans import analyses, serve
+from climaframe.operators import cells as cells_ops
+from climaframe.plans import analyses, serve, wrangle
 from climaframe.session import scratch_dir
 from climaframe.tables import TableSet
 
@@ -236,3 +237,99 @@ def validate_warehouse(spark: SparkSession, root: str, quarantine_dir: str | Non
     target = quarantine_dir or output_root(spark, "quarantine")
     violations.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Landed files -----------------------------------------------------------------
+
+def scan_trend_text(spark: SparkSession, root: str) -> DataFrame:
+    from climaframe.sources.lines import scan_trend_text as scan
+    return scan(TableSet(spark, root)["trend_lines"])
+
+
+def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return wrangle.ingest_manifest(t["trend_lines"], t["country_catalog"])
+
+
+def wrangle_country_temp(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stage the monthly anomalies; the per-entry report and the quarantined
+    lines are written beside them."""
+    t = TableSet(spark, root)
+    target = out_dir or output_root(spark, "staged_temperature")
+    staged = wrangle.wrangle_country_temp(t["trend_lines"], t["country_catalog"])
+    staged.write.mode("overwrite").parquet(f"{target}/temperature")
+    wrangle.ingest_manifest(t["trend_lines"], t["country_catalog"]).filter(
+        "name IS NOT NULL").write.mode("overwrite").parquet(f"{target}/report")
+    wrangle.trend_quarantine(t["trend_lines"]).write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/temperature")
+
+
+def scan_framed_csv(spark: SparkSession, root: str) -> DataFrame:
+    from climaframe.sources.lines import framed_csv_cells
+    return framed_csv_cells(TableSet(spark, root)["co2_lines"])
+
+
+def unlisted_export_names(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return wrangle.unlisted_export_names(t["co2_lines"], t["country_aliases"], t["country_catalog"])
+
+
+def wrangle_country_co2(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stage the yearly emissions; export names not in the catalog are written beside them."""
+    t = TableSet(spark, root)
+    target = out_dir or output_root(spark, "staged_co2")
+    staged = wrangle.wrangle_country_co2(t["co2_lines"], t["country_aliases"], t["country_catalog"])
+    staged.write.mode("overwrite").parquet(f"{target}/co2")
+    wrangle.unlisted_export_names(t["co2_lines"], t["country_aliases"], t["country_catalog"]).write.mode(
+        "overwrite").parquet(f"{target}/unlisted_names")
+    return spark.read.parquet(f"{target}/co2")
+
+
+def promote_header(spark: SparkSession, root: str) -> DataFrame:
+    return cells_ops.promote_header(TableSet(spark, root)["workbook_cells"])
+
+
+def slice_between_markers(spark: SparkSession, root: str) -> DataFrame:
+    return cells_ops.slice_between_markers(TableSet(spark, root)["workbook_cells"])
+
+
+def fixed_header_table(spark: SparkSession, root: str) -> DataFrame:
+    return cells_ops.fixed_header_table(TableSet(spark, root)["workbook_cells"])
+
+
+def wrangle_station_sheets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stage the station values, one folder per metric; sheets lacking a header
+    or a marker and labels without a lookup entry are written beside them."""
+    t = TableSet(spark, root)
+    cells = t["workbook_cells"]
+    target = out_dir or output_root(spark, "staged_stations")
+    staged = wrangle.wrangle_station_sheets(cells, t["station_lookup"], t["country_catalog"])
+    staged.write.mode("overwrite").partitionBy("metric").parquet(f"{target}/stations")
+    wrangle.sheet_report(cells).write.mode("overwrite").parquet(f"{target}/sheet_report")
+    wrangle.unmatched_labels(cells, t["station_lookup"]).write.mode("overwrite").parquet(
+        f"{target}/unmatched_labels")
+    return spark.read.parquet(f"{target}/stations").select(
+        "year", "country", "alpha_3", "region", "latitude", "longitude", "metric", "value")
+
+
+def strip_footnotes(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return wrangle.footnote_labels(t["station_lookup"], t["workbook_cells"])
+
+
+def staged_sources(t: TableSet) -> DataFrame:
+    """The union of the three staged datasets, computed from the landed tables."""
+    temp = wrangle.wrangle_country_temp(t["trend_lines"], t["country_catalog"])
+    co2 = wrangle.wrangle_country_co2(t["co2_lines"], t["country_aliases"], t["country_catalog"])
+    stations = wrangle.wrangle_station_sheets(t["workbook_cells"], t["station_lookup"], t["country_catalog"])
+    return wrangle.staged_rows(temp, co2, stations)
+
+
+def stage_datasets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the six staged datasets as headed CSV folders and return their rows."""
+    t = TableSet(spark, root)
+    target = out_dir or output_root(spark, "staged")
+    wrangle.write_staged(staged_sources(t), target)
+    return spark.read.option("header", True).schema(
+        "date DATE, country STRING, region STRING, value DOUBLE, dataset STRING").csv(target).select(
+        "dataset", "date", "country", "region", "value")
