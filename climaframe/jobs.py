@@ -333,3 +333,41 @@ def stage_datasets(spark: SparkSession, root: str, out_dir: str | None = None) -
     return spark.read.option("header", True).schema(
         "date DATE, country STRING, region STRING, value DOUBLE, dataset STRING").csv(target).select(
         "dataset", "date", "country", "region", "value")
+
+
+# Warehouse loads --------------------------------------------------------------
+
+def _fresh_database(prefix: str) -> str:
+    import uuid
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def initial_load(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Stage every landed source and load it into a new warehouse database."""
+    from climaframe.plans import warehouse
+    t = TableSet(spark, root)
+    temp = wrangle.wrangle_country_temp(t["trend_lines"], t["country_catalog"])
+    co2 = wrangle.wrangle_country_co2(t["co2_lines"], t["country_aliases"], t["country_catalog"])
+    stations = wrangle.wrangle_station_sheets(t["workbook_cells"], t["station_lookup"], t["country_catalog"])
+    staged = warehouse.staged_for_load(temp, co2, stations)
+    db = database or _fresh_database("climaframe_load")
+    return warehouse.initial_load(spark, staged, t["country_catalog"], db, output_root(spark, f"{db}_scratch"))
+
+
+def sql_query(spark: SparkSession, root: str, query: str | None = None, args: dict | None = None) -> DataFrame:
+    """Caller SQL over the three warehouse tables; by default the number of
+    readings and readings with a value per country and sensor type."""
+    from climaframe.plans import warehouse
+    t = TableSet(spark, root)
+    text = query or DEFAULT_SQL_QUERY
+    return warehouse.sql_query(spark, _warehouse(t), text, args)
+
+
+DEFAULT_SQL_QUERY = """
+SELECT l.country, s.sensor_type, count(DISTINCT r.sensor_reading_id) AS readings,
+       count(DISTINCT CASE WHEN coalesce(r.float_reading, r.int_reading) IS NOT NULL
+                           THEN r.sensor_reading_id END) AS with_value
+FROM sensor_readings r JOIN sensors s ON r.sensor_id = s.sensor_id
+JOIN locations l ON s.location_id = l.location_id
+GROUP BY l.country, s.sensor_type
+"""

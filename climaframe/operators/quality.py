@@ -74,6 +74,10 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
             F.col(ID_COLUMNS[table]).cast("long").alias("id"),
             F.char_length(column).cast("int").alias("length"),
         ).filter(F.col("length") > limit))
+    if not parts:
+        any_table = next(iter(tables.values()))
+        return any_table.sparkSession.createDataFrame(
+            [], "table_name STRING, column_name STRING, id BIGINT, length INT")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
