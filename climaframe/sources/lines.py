@@ -173,3 +173,80 @@ def framed_csv_header_names(lines: DataFrame) -> DataFrame:
     return first_header.select(
         "file_name", F.posexplode(F.split(F.col("header"), ";", -1)).alias("col_pos", "name")
     ).filter(F.col("col_pos") >= 1)
+
+
+# DuckDB statements of the same results over the line tables, used as tests
+# of the plans above.  DuckDB decodes only UTF-8, so Latin-1 bytes are
+# turned into characters through their hex codes.
+def latin1_sql(column: str) -> str:
+    """A DuckDB expression decoding a Latin-1 blob column."""
+    return (f"array_to_string(list_transform(range(0, octet_length({column})), "
+            f"lambda i: chr(('0x' || substr(hex({column}), 2 * i + 1, 2))::INTEGER)), '')")
+
+
+def number_sql(text: str) -> str:
+    """A DuckDB expression parsing text as a number; NaN and junk give null."""
+    v = f"TRY_CAST(trim({text}) AS DOUBLE)"
+    return f"CASE WHEN isnan({v}) THEN NULL ELSE {v} END"
+
+
+_TREND_LINES = f"""
+l AS (SELECT DISTINCT file_name, line_no, {latin1_sql('line')} AS text FROM trend_lines),
+h AS (SELECT file_name, min(line_no) AS header_no FROM l WHERE starts_with(text, '% Year') GROUP BY file_name),
+k AS (SELECT l.*, h.header_no,
+             string_split_regex(regexp_replace(text, '^\\s+|\\s+$', '', 'g'), '\\s+') AS t
+      FROM l LEFT JOIN h USING (file_name)),
+c AS (SELECT *,
+        CASE WHEN header_no IS NULL OR line_no <= header_no THEN 'preamble'
+             WHEN len(t) = 12 AND regexp_matches(t[1], '^[+-]?[0-9]+$') AND regexp_matches(t[2], '^[+-]?[0-9]+$')
+                  AND TRY_CAST(t[2] AS INTEGER) BETWEEN 1 AND 12 THEN 'data'
+             WHEN regexp_matches(text, '^\\s*$') THEN 'blank'
+             ELSE 'junk' END AS kind
+      FROM k)
+"""
+
+SCAN_TREND_TEXT_SQL = f"""
+WITH {_TREND_LINES}
+SELECT file_name, line_no, CAST(t[1] AS INTEGER) AS year, CAST(t[2] AS INTEGER) AS month,
+       {number_sql('t[3]')} AS monthly_anomaly, {number_sql('t[4]')} AS monthly_unc,
+       {number_sql('t[5]')} AS annual_anomaly, {number_sql('t[6]')} AS annual_unc,
+       {number_sql('t[7]')} AS five_year_anomaly, {number_sql('t[8]')} AS five_year_unc,
+       {number_sql('t[9]')} AS ten_year_anomaly, {number_sql('t[10]')} AS ten_year_unc,
+       {number_sql('t[11]')} AS twenty_year_anomaly, {number_sql('t[12]')} AS twenty_year_unc
+FROM c WHERE kind = 'data'
+"""
+
+TREND_FILE_REPORT_SQL = f"""
+WITH {_TREND_LINES}
+SELECT file_name, bool_or(header_no IS NOT NULL) AS has_header,
+       count(DISTINCT CASE WHEN kind = 'data' THEN line_no END) AS data_lines,
+       count(CASE WHEN kind = 'junk' THEN 1 END) AS junk_lines
+FROM c GROUP BY file_name
+"""
+
+_FRAMED_LINES = f"""
+l AS (SELECT DISTINCT file_name, line_no, {latin1_sql('line')} AS text FROM co2_lines),
+h AS (SELECT file_name, min(line_no) AS header_no FROM l WHERE starts_with(text, ';') GROUP BY file_name),
+hn AS (SELECT h.file_name, h.header_no, string_split(l.text, ';') AS names
+       FROM h JOIN l ON l.file_name = h.file_name AND l.line_no = h.header_no)
+"""
+
+FRAMED_CSV_CELLS_SQL = f"""
+WITH {_FRAMED_LINES},
+e AS (SELECT hn.file_name, min(l.line_no) AS end_no FROM hn JOIN l ON l.file_name = hn.file_name
+      AND l.line_no > hn.header_no AND trim(l.text) = '' GROUP BY hn.file_name),
+y AS (SELECT l.file_name, l.line_no, string_split(l.text, ';') AS cells, hn.names
+      FROM l JOIN hn USING (file_name) LEFT JOIN e USING (file_name)
+      WHERE l.line_no > hn.header_no AND (e.end_no IS NULL OR l.line_no < e.end_no)
+        AND regexp_matches(trim(string_split(l.text, ';')[1]), '^[0-9]{{4}}$')),
+x AS (SELECT file_name, cells, names, CAST(unnest(generate_series(2, len(names))) AS INTEGER) AS i FROM y)
+SELECT file_name, i - 1 AS col_pos, names[i] AS name, CAST(trim(cells[1]) AS INTEGER) AS year,
+       {number_sql('cells[i]')} AS value
+FROM x
+"""
+
+FRAMED_CSV_HEADER_NAMES_SQL = f"""
+WITH {_FRAMED_LINES},
+x AS (SELECT file_name, names, CAST(unnest(generate_series(2, len(names))) AS INTEGER) AS i FROM hn)
+SELECT file_name, i - 1 AS col_pos, names[i] AS name FROM x
+"""
