@@ -2,9 +2,10 @@
 
 Readings are the large table; sensors and locations are dimensions.  The
 two dimensions are joined to each other first, so that readings meet a
-single dimension on ``sensor_id``.  Deduplication, that join and every
-per-series window or aggregate then share one hash partitioning on
-``sensor_id``: the facts are shuffled once.
+single dimension on ``sensor_id``.  Copies of a reading are removed with a
+shuffle on the reading id, which spreads evenly however many readings one
+sensor holds; per-series aggregates then combine map-side before they
+shuffle on ``sensor_id``.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     """Readings with each ``sensor_reading_id`` once.
 
     Rows that share an id are identical copies, so they also share their
-    ``sensor_id``.  Deduplicating on ``(sensor_id, sensor_reading_id)`` after
-    a hash partitioning on ``sensor_id`` gives the same rows and leaves the
-    data partitioned the way every series operator needs it.
+    ``sensor_id``.  The deduplication keys include the reading id, so its
+    shuffle spreads the rows of a sensor with very many readings over all
+    tasks instead of sending them to one.
     """
-    return readings.repartition("sensor_id").dropDuplicates(["sensor_id", "sensor_reading_id"])
+    return readings.dropDuplicates(["sensor_id", "sensor_reading_id"])
 
 
 def reading_facts(readings: DataFrame, sensor_dim: DataFrame) -> DataFrame:

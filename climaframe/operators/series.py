@@ -3,8 +3,9 @@
 Every function takes ``series_values`` rows (``sensor_id``, ``date``,
 ``year``, ``value`` and the series attributes) and works on all series in
 one plan.  Series order is always an explicit ``(date, sensor_reading_id)``
-ordering; there is no reliance on row order.  Windows partition by
-``sensor_id``, the partitioning the fact rows already have.
+ordering; there is no reliance on row order.  Aggregates combine map-side
+before they shuffle; per-series statistics that need a whole series are
+attached with windows over already collapsed rows rather than joined back.
 """
 
 from __future__ import annotations
@@ -21,9 +22,25 @@ def _by_series(*order) -> Window:
     return Window.partitionBy("sensor_id").orderBy(*(order or SERIES_ORDER))
 
 
-def year_spine(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key and every year from ``first_year`` to ``last_year``."""
-    return spans.select(*keys, F.explode(F.sequence("first_year", "last_year")).alias("year"))
+def fill_missing_steps(rows: DataFrame, keys: list[str], step: str, last, measures: dict) -> DataFrame:
+    """Add the absent integer steps of every key group, up to ``last``.
+
+    ``rows`` holds at most one row per key and ``step``; every step from
+    the first present one up to ``last`` is returned, present steps with
+    their measures and absent steps with the defaults in ``measures``
+    (column name to default).  Each row is spread over the steps up to the
+    next present one, so no spine of all steps is joined back.
+    """
+    ordered = Window.partitionBy(*keys).orderBy(step)
+    carried = [c for c in rows.columns if c not in (step, *measures)]
+    with_next = rows.select("*", F.coalesce(F.lead(step).over(ordered) - 1, last).alias("_through"))
+    spread = with_next.select(
+        *carried, F.col(step).alias("_present"), *[F.col(m).alias(f"_{m}") for m in measures],
+        F.explode(F.sequence(F.col(step), F.col("_through"))).alias(step))
+    return spread.select(
+        *carried, step,
+        *[F.when(F.col(step) == F.col("_present"), F.col(f"_{m}")).otherwise(default).alias(m)
+          for m, default in measures.items()])
 
 
 def resample_year(values: DataFrame, how: str = "mean") -> DataFrame:
@@ -31,7 +48,8 @@ def resample_year(values: DataFrame, how: str = "mean") -> DataFrame:
 
     Every year from a series' first to last reading year gets a row; a year
     with no value has a null statistic.  ``how='mean'`` also returns ``n``,
-    the number of non-null values.
+    the number of non-null values.  Absent years are filled forward from
+    each present year, so nothing is joined back.
     """
     if how == "mean":
         stats = [F.avg("value").alias("mean"), F.count("value").alias("n")]
@@ -40,11 +58,12 @@ def resample_year(values: DataFrame, how: str = "mean") -> DataFrame:
     else:
         raise ValueError(f"how must be 'mean' or 'median', not {how!r}")
     yearly = values.groupBy("sensor_id", "year").agg(*stats)
-    spans = yearly.groupBy("sensor_id").agg(
-        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    full = year_spine(spans, ["sensor_id"]).join(yearly, ["sensor_id", "year"], "left")
     if how == "mean":
-        return full.select("sensor_id", "year", "mean", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+        full = fill_missing_steps(yearly, ["sensor_id"], "year", F.col("year"),
+                                  {"mean": F.lit(None).cast("double"), "n": F.lit(0)})
+        return full.select("sensor_id", "year", "mean", F.col("n").cast("long").alias("n"))
+    full = fill_missing_steps(yearly, ["sensor_id"], "year", F.col("year"),
+                              {"median": F.lit(None).cast("double")})
     return full.select("sensor_id", "year", "median")
 
 
@@ -78,7 +97,9 @@ def missing_profile(values: DataFrame, bins: int = 50) -> DataFrame:
     year.  ``kind='bin'`` rows split the range of a series' missing years
     into ``bins`` equal-width bins (the last one closed), empty bins
     included; when all missing years are equal everything is in bin 1.
-    Bin numbers come from integer arithmetic, so edges are exact.
+    Bin numbers come from integer arithmetic, so edges are exact; the
+    earliest missing year is always in bin 1, so empty bins are filled
+    forward from the occupied ones.
     """
     missing = values.filter(F.col("value").isNull())
     per_year = missing.groupBy("sensor_id", "year").agg(F.count(F.lit(1)).alias("count"))
@@ -86,16 +107,17 @@ def missing_profile(values: DataFrame, bins: int = 50) -> DataFrame:
         F.lit("year").alias("kind"), "sensor_id", "year",
         F.lit(None).cast("int").alias("bin"), "count")
 
-    bounds = per_year.groupBy("sensor_id").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    located = per_year.join(bounds, "sensor_id")
+    whole = Window.partitionBy("sensor_id")
+    located = per_year.select("sensor_id", "year", "count",
+                              F.min("year").over(whole).alias("lo"), F.max("year").over(whole).alias("hi"))
     span = F.col("hi") - F.col("lo")
     raw_bin = F.floor((F.col("year") - F.col("lo")) * F.lit(bins) / span) + 1
     bin_no = F.when(span == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")
     counted = located.groupBy("sensor_id", bin_no.alias("bin")).agg(F.sum("count").alias("count"))
-    spine = bounds.select("sensor_id", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    bin_rows = spine.join(counted, ["sensor_id", "bin"], "left").select(
+    filled = fill_missing_steps(counted, ["sensor_id"], "bin", F.lit(bins), {"count": F.lit(0)})
+    bin_rows = filled.select(
         F.lit("bin").alias("kind"), "sensor_id", F.lit(None).cast("int").alias("year"), "bin",
-        F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+        F.col("count").cast("long").alias("count"))
     return year_rows.unionByName(bin_rows)
 
 
