@@ -6,18 +6,24 @@ rows: for a new reading key the earliest received row wins, which is only
 known once no earlier row can still arrive.  So the stream works with an
 event-time watermark on ``received_at``:
 
-* Each micro-batch is appended to a received log, partition
-  ``epoch=<batch id>``, with dynamic partition overwrite (a replayed batch
-  rewrites its own rows only).
-* The watermark is the largest ``received_at`` seen minus the allowed
+* Each micro-batch is appended to a received log, partitioned by day of
+  arrival and batch id, with dynamic partition overwrite (a replayed batch
+  rewrites its own rows only).  A progress table keeps the latest arrival
+  of every batch.
+* The watermark is the latest ``received_at`` seen minus the allowed
   lateness.  A reading key whose earliest received row is older than the
   watermark is final: its winner is chosen from the log and applied with
   the batch rules (``apply_station_updates``), which insert only keys not
   yet stored, so replays and repeats add nothing.
-* When the input is finished, ``flush`` applies the remaining keys.
-
-Progress is kept in the checkpoint folder and in the log, so a restarted
-query neither loses nor repeats rows.
+* Keys that were final at the previous watermark are already applied, and
+  every row of a key that becomes final now arrived at or after that
+  watermark.  So a micro-batch reads only the log days from the previous
+  watermark on: its work follows the arrival window, not the whole log.
+* When the input is finished, ``flush`` applies the remaining keys,
+  including rows that arrived later than the allowed lateness.
+
+Progress is kept in the checkpoint folder, the log and the progress table,
+so a restarted query neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -35,45 +41,70 @@ UPDATE_SCHEMA = (
 KEY = ["country", "region", "metric", "year"]
 
 
-def _log(spark: SparkSession, log_dir: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(log_dir)
+        return spark.read.parquet(path)
     except AnalysisException:
         # Nothing received yet.
         return None
 
 
-def apply_final(spark: SparkSession, log_dir: str, database: str, lateness: str | None) -> DataFrame | None:
-    """Apply every reading key whose earliest received row is older than the
-    watermark (all keys when ``lateness`` is None).  Returns the readings added."""
-    log = _log(spark, log_dir)
+def _watermark_text(progress: DataFrame, epoch_filter, lateness: str):
+    """The watermark over the batches chosen by ``epoch_filter``, as text
+    (a session-time timestamp), or None before the first of them."""
+    latest = F.max(F.when(epoch_filter, F.col("latest")))
+    mark = progress.agg(F.date_format(latest - F.expr(f"INTERVAL {lateness}"),
+                                      "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("w")).first()
+    return mark["w"]
+
+
+def apply_final(spark: SparkSession, log_dir: str, progress_dir: str, database: str,
+                lateness: str | None, epoch: int | None = None) -> DataFrame | None:
+    """Apply the reading keys that are final after batch ``epoch``: their
+    earliest received row is older than the watermark.  With ``lateness``
+    None every key is applied.  Returns the readings added."""
+    log = _read(spark, log_dir)
     if log is None:
         return None
-    rows = log.drop("epoch")
-    if lateness is not None:
-        watermark = rows.agg((F.max("received_at") - F.expr(f"INTERVAL {lateness}")).alias("w"))
-        first_seen = rows.groupBy(*KEY).agg(F.min("received_at").alias("first_seen"))
-        final_keys = first_seen.join(F.broadcast(watermark), F.col("first_seen") < F.col("w")).select(*KEY)
-        rows = rows.join(final_keys, KEY, "left_semi")
+    if lateness is None:
+        return apply_station_updates(spark, log.drop("epoch", "received_day"), database)
+    progress = spark.read.parquet(progress_dir)
+    now = _watermark_text(progress, F.col("epoch") <= epoch, lateness)
+    before = _watermark_text(progress, F.col("epoch") < epoch, lateness)
+    recent = log
+    if before is not None:
+        since = F.lit(before).cast("timestamp")
+        recent = log.filter((F.col("received_day") >= F.to_date(since)) & (F.col("received_at") >= since))
+    first_seen = recent.groupBy(*KEY).agg(F.min("received_at").alias("first_seen"))
+    final_keys = first_seen.filter(F.col("first_seen") < F.lit(now).cast("timestamp")).select(*KEY)
+    rows = recent.join(final_keys, KEY, "left_semi").drop("epoch", "received_day")
     return apply_station_updates(spark, rows, database)
 
 
-def upsert_batch(batch: DataFrame, epoch_id: int, log_dir: str, database: str, lateness: str) -> None:
-    (batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+def upsert_batch(batch: DataFrame, epoch_id: int, log_dir: str, progress_dir: str, database: str,
+                 lateness: str) -> None:
+    epoch = F.lit(epoch_id).cast("long")
+    (batch.withColumn("received_day", F.to_date("received_at")).withColumn("epoch", epoch)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("received_day", "epoch").parquet(log_dir))
+    (batch.agg(F.max("received_at").alias("latest")).withColumn("epoch", epoch)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(log_dir))
-    apply_final(batch.sparkSession, log_dir, database, lateness)
+     .partitionBy("epoch").parquet(progress_dir))
+    apply_final(batch.sparkSession, log_dir, progress_dir, database, lateness, epoch_id)
 
 
 def start_station_upsert(spark: SparkSession, landing: str, database: str, log_dir: str, checkpoint: str,
                          lateness: str = "60 DAYS", available_now: bool = True):
     """Start applying station updates landing under ``landing`` (Parquet files).
 
-    Returns the ``StreamingQuery``; call ``flush`` once the input is complete.
+    ``log_dir`` holds the received log and, beside it, the progress table
+    (``<log_dir>_progress``).  Returns the ``StreamingQuery``; call
+    ``flush`` once the input is complete.
     """
+    progress_dir = f"{log_dir.rstrip('/')}_progress"
     updates = spark.readStream.schema(UPDATE_SCHEMA).parquet(landing)
     writer = updates.writeStream.foreachBatch(
-        lambda batch, epoch_id: upsert_batch(batch, epoch_id, log_dir, database, lateness)
+        lambda batch, epoch_id: upsert_batch(batch, epoch_id, log_dir, progress_dir, database, lateness)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -81,4 +112,4 @@ def start_station_upsert(spark: SparkSession, landing: str, database: str, log_d
 
 def flush(spark: SparkSession, log_dir: str, database: str) -> None:
     """Apply all remaining keys once no more updates can arrive."""
-    apply_final(spark, log_dir, database, None)
+    apply_final(spark, log_dir, f"{log_dir.rstrip('/')}_progress", database, None)
