@@ -36,8 +36,8 @@ def _facts(t: TableSet) -> DataFrame:
     return facts_ops.reading_facts(t.readings, t.sensor_dim())
 
 
-def _values(t: TableSet) -> DataFrame:
-    return facts_ops.series_values(t.readings, t.sensor_dim())
+def _values(t: TableSet, by_series: bool = False) -> DataFrame:
+    return facts_ops.series_values(t.readings, t.sensor_dim(), by_series)
 
 
 # Served series -----------------------------------------------------------
@@ -110,9 +110,9 @@ def sampling_interval(spark: SparkSession, root: str) -> DataFrame:
     return series.sampling_interval(_values(TableSet(spark, root)))
 
 
-def _country_temperature(t: TableSet) -> DataFrame:
+def _country_temperature(t: TableSet, by_series: bool = False) -> DataFrame:
     from pyspark.sql import functions as F
-    v = _values(t)
+    v = _values(t, by_series)
     return v.filter(F.col("region").isNull() & (F.col("sensor_type") == "temperature"))
 
 
@@ -123,7 +123,7 @@ def _station_temperature(t: TableSet) -> DataFrame:
 
 
 def rolling_mean(spark: SparkSession, root: str) -> DataFrame:
-    return series.rolling_mean(_country_temperature(TableSet(spark, root)))
+    return series.rolling_mean(_country_temperature(TableSet(spark, root), by_series=True))
 
 
 def baseline_delta(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +132,7 @@ def baseline_delta(spark: SparkSession, root: str) -> DataFrame:
 
 def autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
-    temps = _country_temperature(TableSet(spark, root))
+    temps = _country_temperature(TableSet(spark, root), by_series=True)
     monthly = series.autocorrelation(temps).withColumn("form", F.lit("monthly"))
     yearly = series.autocorrelation(series.yearly_means(temps)).withColumn("form", F.lit("yearly"))
     return monthly.unionByName(yearly).select("sensor_id", "form", F.col("lag").cast("int").alias("lag"), "r")

@@ -81,11 +81,15 @@ def resample_year_sum(values: DataFrame) -> DataFrame:
 
 
 def series_span(values: DataFrame) -> DataFrame:
-    """First and last year, reading count and count with a value, per series."""
+    """First and last year, reading count and count with a value, per series.
+
+    Series rows hold each reading once, so the reading count is a row
+    count and combines map-side.
+    """
     return values.groupBy("sensor_id").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.count_distinct("sensor_reading_id").alias("readings"),
+        F.count(F.lit(1)).alias("readings"),
         F.count("value").alias("with_value"),
     )
 
@@ -150,12 +154,15 @@ def baseline_delta(values: DataFrame) -> DataFrame:
     """Each value minus its series' first value, in long form.
 
     The first row in ``(date, sensor_reading_id)`` order is the baseline;
-    when its value is null the whole series' deltas are null.
+    when its value is null the whole series' deltas are null.  The baseline
+    is a ``min_by`` aggregate, combined map-side, and joined back on
+    ``sensor_id``: no series is sorted whole, and adaptive execution can
+    split the rows of a very long series across tasks for the join.
     """
-    whole = _by_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    baseline = F.first("value", ignorenulls=False).over(whole)
-    return values.select(
-        "sensor_id", "region", "year", "value", (F.col("value") - baseline).alias("delta"))
+    baselines = values.groupBy("sensor_id").agg(
+        F.min_by("value", F.struct(*SERIES_ORDER)).alias("baseline"))
+    return values.join(baselines, "sensor_id").select(
+        "sensor_id", "region", "year", "value", (F.col("value") - F.col("baseline")).alias("delta"))
 
 
 def autocorrelation(values: DataFrame, max_lag: int = 10) -> DataFrame:
