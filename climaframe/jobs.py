@@ -36,8 +36,13 @@ def _facts(t: TableSet) -> DataFrame:
     return facts_ops.reading_facts(t.readings, t.sensor_dim())
 
 
-def _values(t: TableSet, by_series: bool = False) -> DataFrame:
-    return facts_ops.series_values(t.readings, t.sensor_dim(), by_series)
+def _values(t: TableSet, by_series: bool = False, sensors=None) -> DataFrame:
+    """Series rows; ``sensors`` (a condition on the sensor dimension) keeps
+    only the chosen series, and their readings are selected before any
+    shuffle."""
+    if sensors is None:
+        return facts_ops.series_values(t.readings, t.sensor_dim(), by_series)
+    return facts_ops.series_values(t.readings, t.sensor_dim().filter(sensors), by_series, prefilter=True)
 
 
 # Served series -----------------------------------------------------------
@@ -112,18 +117,16 @@ def sampling_interval(spark: SparkSession, root: str) -> DataFrame:
 
 def _country_temperature(t: TableSet, by_series: bool = False) -> DataFrame:
     from pyspark.sql import functions as F
-    v = _values(t, by_series)
-    return v.filter(F.col("region").isNull() & (F.col("sensor_type") == "temperature"))
+    return _values(t, by_series, F.col("region").isNull() & (F.col("sensor_type") == "temperature"))
 
 
 def _station_temperature(t: TableSet) -> DataFrame:
     from pyspark.sql import functions as F
-    v = _values(t)
-    return v.filter(F.col("region").isNotNull() & (F.col("sensor_type") == "temperature"))
+    return _values(t, sensors=F.col("region").isNotNull() & (F.col("sensor_type") == "temperature"))
 
 
 def rolling_mean(spark: SparkSession, root: str) -> DataFrame:
-    return series.rolling_mean(_country_temperature(TableSet(spark, root), by_series=True))
+    return series.rolling_mean(_country_temperature(TableSet(spark, root)))
 
 
 def baseline_delta(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +135,11 @@ def baseline_delta(spark: SparkSession, root: str) -> DataFrame:
 
 def autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
-    temps = _country_temperature(TableSet(spark, root), by_series=True)
+    temps = _country_temperature(TableSet(spark, root))
     monthly = series.autocorrelation(temps).withColumn("form", F.lit("monthly"))
-    yearly = series.autocorrelation(series.yearly_means(temps)).withColumn("form", F.lit("yearly"))
+    # One row per series and year: the yearly form is short enough to order whole.
+    yearly = series.autocorrelation(series.yearly_means(temps), block_rows=None).withColumn(
+        "form", F.lit("yearly"))
     return monthly.unionByName(yearly).select("sensor_id", "form", F.col("lag").cast("int").alias("lag"), "r")
 
 

@@ -22,6 +22,75 @@ def _by_series(*order) -> Window:
     return Window.partitionBy("sensor_id").orderBy(*(order or SERIES_ORDER))
 
 
+# Consecutive rows of a series sorted together in one task when an ordered
+# window is split into blocks.
+BLOCK_ROWS = 1 << 20
+
+
+def series_positions(rows: DataFrame, order: list[str] = SERIES_ORDER) -> DataFrame:
+    """``rows`` with ``pos``, the 0-based place of each row in its series.
+
+    Rows are range partitioned on ``(sensor_id, *order)`` and sorted within
+    each task, so one very long series is spread over many tasks.  A row's
+    place in its task plus the rows of its series in earlier tasks gives
+    its position.  The numbered rows are checkpointed to the shared
+    checkpoint folder before the per-task counts are taken, so that a
+    recomputed task cannot renumber them.  ``order`` must be unique within
+    a series.
+    """
+    ranged = rows.repartitionByRange("sensor_id", *order).sortWithinPartitions("sensor_id", *order)
+    numbered = ranged.select("*", F.spark_partition_id().alias("_task"),
+                             F.monotonically_increasing_id().alias("_seq")).checkpoint(eager=True)
+    per_task = numbered.groupBy("sensor_id", "_task").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("sensor_id").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select("sensor_id", "_task", "_first",
+                              F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    return numbered.join(offsets, ["sensor_id", "_task"]).select(
+        *rows.columns, (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("pos"))
+
+
+def in_blocks(positioned: DataFrame, before: int, after: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Positioned rows placed in blocks of ``block_rows`` consecutive rows.
+
+    Each block also holds, as ``halo`` rows, the ``before`` rows ahead of
+    it and the ``after`` rows behind it.  A window over ``(sensor_id,
+    block)`` ordered by ``pos`` whose frame reaches at most ``before`` rows
+    back and ``after`` rows forward is then exact on the block's own rows,
+    and a series of any length is sorted in pieces of bounded size.
+    """
+    if not 0 <= before < block_rows or not 0 <= after < block_rows:
+        raise ValueError("the halo must be shorter than a block")
+    block = F.floor(F.col("pos") / block_rows)
+    place = F.col("pos") - block * block_rows
+    homes = [F.struct(block.alias("block"), F.lit(False).alias("halo"))]
+    if before:
+        homes.append(F.when(place >= block_rows - before,
+                            F.struct((block + 1).alias("block"), F.lit(True).alias("halo"))))
+    if after:
+        homes.append(F.when((place < after) & (block > 0),
+                            F.struct((block - 1).alias("block"), F.lit(True).alias("halo"))))
+    placed = positioned.select("*", F.explode(F.filter(F.array(*homes), lambda h: h.isNotNull())).alias("_home"))
+    return placed.select(*positioned.columns, F.col("_home.block").alias("block"), F.col("_home.halo").alias("halo"))
+
+
+def ordered_rows(rows: DataFrame, before: int, after: int, block_rows: int | None) -> tuple[DataFrame, Window]:
+    """Rows and the window that orders each series for frames reaching at
+    most ``before`` rows back and ``after`` rows forward.
+
+    With ``block_rows`` the series are cut into blocks (``in_blocks``); the
+    rows returned include halo rows, flagged by ``halo``, that the caller
+    drops after the window.  With ``block_rows`` None each series is
+    ordered whole in one window, which suits series whose length is
+    bounded, such as one row per year.
+    """
+    if block_rows is None:
+        return (rows.withColumn("halo", F.lit(False)),
+                Window.partitionBy("sensor_id").orderBy(*SERIES_ORDER))
+    placed = in_blocks(series_positions(rows), before=before, after=after, block_rows=block_rows)
+    return placed, Window.partitionBy("sensor_id", "block").orderBy("pos")
+
+
 def fill_missing_steps(rows: DataFrame, keys: list[str], step: str, last, measures: dict) -> DataFrame:
     """Add the absent integer steps of every key group, up to ``last``.
 
@@ -134,20 +203,25 @@ def sampling_interval(values: DataFrame) -> DataFrame:
         "mean_gap_days", F.avg("gap_days").over(Window.partitionBy("sensor_id")))
 
 
-def rolling_mean(values: DataFrame, windows: tuple[int, ...] = (72, 6), start: str = "1960-01-01") -> DataFrame:
+def rolling_mean(values: DataFrame, windows: tuple[int, ...] = (72, 6), start: str = "1960-01-01",
+                 block_rows: int | None = BLOCK_ROWS) -> DataFrame:
     """Trailing means over ``n`` rows of every series, shown after ``start``.
 
     A mean is null until its window holds ``n`` non-null values.  Means are
     computed over the whole series, then rows dated strictly after
-    ``start`` are returned.
+    ``start`` are returned.  Series are cut into blocks of ``block_rows``
+    rows, each carrying the rows just before it, so no series is sorted in
+    one task.
     """
+    rows = values.select("sensor_id", "sensor_reading_id", "date", "value")
+    placed, ordered = ordered_rows(rows, before=max(windows) - 1, after=0, block_rows=block_rows)
     cols = []
     for n in windows:
-        frame = _by_series().rowsBetween(1 - n, Window.currentRow)
+        frame = ordered.rowsBetween(1 - n, Window.currentRow)
         cols.append(
             F.when(F.count("value").over(frame) == n, F.avg("value").over(frame)).alias(f"mean_{n}"))
-    rolled = values.select("sensor_id", "sensor_reading_id", "date", "value", *cols)
-    return rolled.filter(F.col("date") > F.lit(start).cast("date"))
+    rolled = placed.select("sensor_id", "sensor_reading_id", "date", "value", "halo", *cols)
+    return rolled.filter(~F.col("halo") & (F.col("date") > F.lit(start).cast("date"))).drop("halo")
 
 
 def baseline_delta(values: DataFrame) -> DataFrame:
@@ -165,21 +239,25 @@ def baseline_delta(values: DataFrame) -> DataFrame:
         "sensor_id", "region", "year", "value", (F.col("value") - F.col("baseline")).alias("delta"))
 
 
-def autocorrelation(values: DataFrame, max_lag: int = 10) -> DataFrame:
+def autocorrelation(values: DataFrame, max_lag: int = 10, block_rows: int | None = BLOCK_ROWS) -> DataFrame:
     """Autocorrelation for lags ``-max_lag..max_lag``, mean not removed.
 
     ``r(k) = sum x[t] * x[t+|k|] / sum x[t]^2`` over the series with nulls
     removed, in ``(date, sensor_reading_id)`` order.  A lag at or beyond
     the series length gives 0; a zero denominator gives null.  All lags come
-    from one ordered window pass and one aggregate.
+    from one ordered window pass and one aggregate; series are cut into
+    blocks of ``block_rows`` rows, each carrying the ``max_lag`` rows after
+    it, so no series is sorted in one task (``block_rows`` None orders
+    each series whole, for series of bounded length).
     """
-    points = values.filter(F.col("value").isNotNull())
-    w = _by_series()
-    lagged = points.select(
-        "sensor_id",
+    points = values.filter(F.col("value").isNotNull()).select(
+        "sensor_id", "sensor_reading_id", "date", "value")
+    placed, w = ordered_rows(points, before=0, after=max_lag, block_rows=block_rows)
+    lagged = placed.select(
+        "sensor_id", "halo",
         (F.col("value") * F.col("value")).alias("p0"),
         *[(F.col("value") * F.lead("value", k).over(w)).alias(f"p{k}") for k in range(1, max_lag + 1)])
-    sums = lagged.groupBy("sensor_id").agg(
+    sums = lagged.filter(~F.col("halo")).groupBy("sensor_id").agg(
         *[F.sum(f"p{k}").alias(f"s{k}") for k in range(max_lag + 1)])
     lag_values = F.array(*[
         F.struct(F.lit(k).alias("lag"), F.col(f"s{abs(k)}").alias("s"))

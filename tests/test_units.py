@@ -163,3 +163,68 @@ def test_results_survive_repartition(spark, sf001):
     from climaframe.operators.facts import series_values
     b = stats.box_stats(series_values(t.readings.repartition(3), t.sensor_dim()))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _uneven_series(spark):
+    """Three series of different lengths with null values, repeated dates and
+    reading ids out of date order; rows are shuffled before use."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for sensor_id, length in ((1, 23), (2, 5), (3, 1)):
+        for i in range(length):
+            value = None if i % 6 == 4 else float(rng.normal(10, 3))
+            date = dt.date(2000 + i // 3, 1, 1)  # three readings share each date
+            rows.append((sensor_id, sensor_id * 1000 + (length - i) * 7 % 101, "temperature", 1, None, "X",
+                         "country", date, date.year, value))
+    rng.shuffle(rows)
+    return spark.createDataFrame(rows, SERIES_SCHEMA).repartition(5)
+
+
+def _ordered(df):
+    out = {}
+    for r in sorted(df.collect(), key=lambda r: (r["sensor_id"], r["date"], r["sensor_reading_id"])):
+        out.setdefault(r["sensor_id"], []).append(r)
+    return out
+
+
+def test_series_positions_count_each_series_from_zero(spark):
+    df = _uneven_series(spark)
+    got = series.series_positions(df).select("sensor_id", "sensor_reading_id", "date", "pos")
+    for rows in _ordered(got).values():
+        assert [r["pos"] for r in rows] == list(range(len(rows)))
+
+
+@pytest.mark.parametrize("block_rows", [4, 11, 1 << 20, None])
+def test_blocked_rolling_mean_matches_direct(spark, block_rows):
+    df = _uneven_series(spark)
+    got = _ordered(series.rolling_mean(df, windows=(3, 2), start="1900-01-01", block_rows=block_rows))
+    for rows in _ordered(df).values():
+        values = [r["value"] for r in rows]
+        result = got[rows[0]["sensor_id"]]
+        for n in (3, 2):
+            expected = []
+            for i in range(len(values)):
+                frame = values[max(0, i - n + 1):i + 1]
+                full = len(frame) == n and all(v is not None for v in frame)
+                expected.append(sum(frame) / n if full else None)
+            assert [r[f"mean_{n}"] for r in result] == pytest.approx(expected, nan_ok=True)
+
+
+@pytest.mark.parametrize("block_rows", [4, 11, 1 << 20, None])
+def test_blocked_autocorrelation_matches_direct(spark, block_rows):
+    df = _uneven_series(spark)
+    got = {(r["sensor_id"], r["lag"]): r["r"]
+           for r in series.autocorrelation(df, max_lag=3, block_rows=block_rows).collect()}
+    for sensor_id, rows in _ordered(df).items():
+        x = np.array([r["value"] for r in rows if r["value"] is not None])
+        denominator = float(np.sum(x * x))
+        for lag in range(-3, 4):
+            k = abs(lag)
+            expected = float(np.sum(x[:len(x) - k] * x[k:])) / denominator if k < len(x) else 0.0
+            assert got[(sensor_id, lag)] == pytest.approx(expected)
+
+
+def test_blocks_need_a_halo_shorter_than_a_block(spark):
+    df = series.series_positions(_uneven_series(spark))
+    with pytest.raises(ValueError):
+        series.in_blocks(df, before=4, after=0, block_rows=4)
