@@ -304,8 +304,13 @@ def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str
 
     all_sensors = wh.table("sensors").groupBy("location_id", "sensor_type").agg(
         F.min("sensor_id").alias("sensor_id"))
-    candidates = keyed.join(all_sensors, ["location_id", "sensor_type"]).join(
-        wh.table("sensor_readings").select("sensor_id", "timestamp"), ["sensor_id", "timestamp"], "left_anti")
+    proposed = keyed.join(all_sensors, ["location_id", "sensor_type"])
+    # Only stored readings that share a key with an update can block it; the
+    # semi-join lets adaptive execution broadcast the (small) update keys and
+    # filter the stored readings before anything of theirs is shuffled.
+    blocking = wh.table("sensor_readings").select("sensor_id", "timestamp").join(
+        proposed.select("sensor_id", "timestamp"), ["sensor_id", "timestamp"], "left_semi")
+    candidates = proposed.join(blocking, ["sensor_id", "timestamp"], "left_anti")
     new_readings = candidates.select(
         "sensor_id", "timestamp", *route_value(F.col("sensor_type"), F.col("value"), F.lit(None).cast("int")))
     new_readings = _materialize(spark, with_ids(new_readings, "sensor_reading_id", wh.max_id("sensor_readings")))
