@@ -32,8 +32,18 @@ def output_root(spark: SparkSession, purpose: str) -> str:
     return scratch_dir(spark, purpose)
 
 
-def _facts(t: TableSet) -> DataFrame:
-    return facts_ops.reading_facts(t.readings, t.sensor_dim())
+def _facts(t: TableSet, sensors=None) -> DataFrame:
+    """Reading facts; ``sensors`` (a condition on the sensor dimension) keeps
+    only the chosen sensors, whose readings are selected before any
+    shuffle."""
+    if sensors is None:
+        return facts_ops.reading_facts(t.readings, t.sensor_dim())
+    return facts_ops.reading_facts(t.readings, t.sensor_dim().filter(sensors), prefilter=True)
+
+
+def _of_country(country: str):
+    from pyspark.sql import functions as F
+    return F.col("country") == country
 
 
 def _values(t: TableSet, by_series: bool = False, sensors=None) -> DataFrame:
@@ -61,17 +71,17 @@ def country_series(spark: SparkSession, root: str) -> DataFrame:
 
 def country_readings(spark: SparkSession, root: str, country: str = "Valdoria",
                      level: str = "country") -> DataFrame:
-    return serve.country_readings(_facts(TableSet(spark, root)), country, level)
+    return serve.country_readings(_facts(TableSet(spark, root), _of_country(country)), country, level)
 
 
 def station_snow_history(spark: SparkSession, root: str, country: str = "Valdoria") -> DataFrame:
-    return serve.station_snow_history(_facts(TableSet(spark, root)), country)
+    return serve.station_snow_history(_facts(TableSet(spark, root), _of_country(country)), country)
 
 
 def clean_series(spark: SparkSession, root: str, country: str = "Valdoria") -> DataFrame:
     """The cleaned series; the dropped-readings report is kept as the
     temporary view ``clean_series_dropped``."""
-    cleaned, dropped = serve.clean_series(_facts(TableSet(spark, root)), country)
+    cleaned, dropped = serve.clean_series(_facts(TableSet(spark, root), _of_country(country)), country)
     dropped.createOrReplaceTempView("clean_series_dropped")
     return cleaned
 
