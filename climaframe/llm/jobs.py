@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaframe.llm import language_id, quality_classifier, sentencepiece_codec, toxicity
+from climaframe.llm import (
+    language_id,
+    quality_classifier,
+    quality_rules,
+    sentencepiece_codec,
+    toxicity,
+    url_filter,
+)
 from climaframe.llm.piece_vocabulary import default_model_path
 from climaframe.llm.text_tasks import in_fold
 
@@ -46,3 +53,26 @@ def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, labels.where(~in_fold("doc_id", 3, 1)))
     texts = docs.select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "text")
     return toxicity.score_toxicity(texts, model).drop("text")
+
+
+def quality_ledger_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements, failed rules and verdict of every document."""
+    texts = _table(spark, root, "documents").select("doc_id", "text")
+    base = quality_rules.passes("base")
+    entries = quality_rules.ledger(texts).drop("text")
+    return entries.withColumn("base_failed", ~base).withColumn("kept", quality_rules.passes())
+
+
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+
+def verdicts_of_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
