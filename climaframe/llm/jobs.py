@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe.llm import (
+    embedding_dedup,
     language_id,
+    minhash_dedup,
+    packing,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
@@ -76,3 +79,19 @@ def verdicts_of_pages(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(_table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links, component and verdict of every vector."""
+    return embedding_dedup.find_near_vectors(_table(spark, root, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shingle count, component and verdict of every document."""
+    return minhash_dedup.find_near_duplicates(_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences that hold every token of every document once."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return packing.pack_documents(packing.count_tokens(docs, default_model_path()).drop("text"))

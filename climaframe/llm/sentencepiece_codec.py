@@ -239,17 +239,6 @@ def decode_ids(frame: DataFrame, model_path: str, column: str = "ids", into: str
     return add_text_columns(frame, column, added, prepare)
 
 
-def count_tokens(frame: DataFrame, model_path: str, column: str = "text", into: str = "n_tokens") -> DataFrame:
-    """Every row with the number of ids of its whole text."""
-    added = T.StructType([T.StructField(into, T.LongType())])
-
-    def prepare():
-        encode = codec(model_path).encode
-        return lambda texts: [[len(encode(text)) for text in texts]]
-
-    return add_text_columns(frame, column, added, prepare)
-
-
 def round_trip_digests(frame: DataFrame, model_path: str, column: str = "text") -> DataFrame:
     """Every row with the size and SHA-256 of its ids and of the text decoded from them.
 
