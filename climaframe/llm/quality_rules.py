@@ -129,6 +129,17 @@ def passes(policy: str = CURRENT_POLICY) -> Column:
     return F.col("failures").bitwiseAND(F.lit(bits(POLICIES[policy])).cast("long")) == 0
 
 
+def passing(entries: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
+    """The rows of a ledger that fail no rule of a policy.
+
+    The counts of judged and kept rows are observed on the way.  A filter is not
+    moved below an observation; moved below the measurements, it would hold
+    their expressions again for every use, too many to plan.
+    """
+    counts = [F.count("*").alias("judged"), F.count(F.when(passes(policy), 1)).alias("kept")]
+    return entries.observe("quality_rules", *counts).where(passes(policy))
+
+
 def ablations(entries: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that only it rejects.
 

@@ -9,32 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from climaframe.llm import minhash_dedup, packing, quality_classifier, quality_rules
 from climaframe.llm.components import stored
 from climaframe.llm.piece_vocabulary import default_model_path
 
 
-def _keep(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame], good: Column | str) -> DataFrame:
-    """Rows of ``docs`` that are good after ``judge`` has added its columns.
+def _keep(docs: DataFrame, choose: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` keeps, given them and the name of the text column.
 
-    Own columns have other names meanwhile, so that none is taken for an added one.
+    Own columns have other names meanwhile, so that none is taken for one that
+    an operator adds.
     """
     names = [f"__own_{at}" for at in range(len(docs.columns))]
     text = names[docs.columns.index("text")]
-    return judge(docs.toDF(*names), text).where(good).select(*names).toDF(*docs.columns)
+    return choose(docs.toDF(*names), text).select(*names).toDF(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality_classifier.learn_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return _keep(docs, lambda rows, text: quality_classifier.score_quality(rows, model, text), "predicted = 1")
+    return _keep(
+        docs, lambda rows, text: quality_classifier.score_quality(rows, model, text).where("predicted = 1")
+    )
 
 
 def rules_kept(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that fail no rule of the current policy."""
-    return _keep(docs, quality_rules.ledger, quality_rules.passes())
+    return _keep(docs, lambda rows, text: quality_rules.passing(quality_rules.ledger(rows, text)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
