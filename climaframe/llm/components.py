@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds even for long chains.  Each round aggregates before it joins, so the
     links of a very common id are never gathered in one task.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stored(edges.distinct(), "links")  # each round reads its links several times
     while True:
         edges = stored(_to_lower(_to_smallest(edges)), "links")
         # Done when every id has one link at most to a smaller one, which has none itself.
