@@ -129,8 +129,9 @@ def learn_languages(
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
+    pieces = len(load_vocabulary(vocabulary_path).pieces) + 1
     if not languages:
-        return LanguageModel([], np.zeros((1, 0)), vocabulary_path)
+        return LanguageModel([], np.zeros((pieces, 0)), vocabulary_path)
     share = F.create_map(
         *[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))]
     )
@@ -142,7 +143,6 @@ def learn_languages(
         .count()
         .persist()
     )
-    pieces = len(load_vocabulary(vocabulary_path).pieces) + 1
     log_p = np.full((pieces, len(languages)), -np.log(pieces))
     spark = docs.sparkSession
     for _ in range(passes):
