@@ -8,7 +8,8 @@ loads, quarantine) write below the output folder of ``output_root``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climaframe.operators import facts as facts_ops
 from climaframe.operators import quality, series, stats
@@ -42,7 +43,6 @@ def _facts(t: TableSet, sensors=None) -> DataFrame:
 
 
 def _of_country(country: str):
-    from pyspark.sql import functions as F
     return F.col("country") == country
 
 
@@ -55,6 +55,16 @@ def _values(t: TableSet, by_series: bool = False, sensors=None) -> DataFrame:
     return facts_ops.series_values(t.readings, t.sensor_dim().filter(sensors), by_series, prefilter=True)
 
 
+def _of_countries(*types: str) -> Column:
+    """Country-level sensors of the given types."""
+    return F.col("region").isNull() & F.col("sensor_type").isin(*types)
+
+
+def _float_values(t: TableSet, sensors: Column) -> DataFrame:
+    """Series rows of the chosen sensors that count float readings only."""
+    return _values(t, sensors=sensors).withColumn("value", F.col("float_reading"))
+
+
 # Served series -----------------------------------------------------------
 
 def reading_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -62,11 +72,11 @@ def reading_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_series(spark: SparkSession, root: str) -> DataFrame:
-    return serve.station_series(_facts(TableSet(spark, root)))
+    return serve.station_series(_facts(TableSet(spark, root), F.col("region").isNotNull()))
 
 
 def country_series(spark: SparkSession, root: str) -> DataFrame:
-    return serve.country_series(_facts(TableSet(spark, root)))
+    return serve.country_series(_facts(TableSet(spark, root), _of_countries("temperature", "co2")))
 
 
 def country_readings(spark: SparkSession, root: str, country: str = "Valdoria",
@@ -87,7 +97,7 @@ def clean_series(spark: SparkSession, root: str, country: str = "Valdoria") -> D
 
 
 def station_year_panel(spark: SparkSession, root: str) -> DataFrame:
-    return serve.station_year_panel(_values(TableSet(spark, root)))
+    return serve.station_year_panel(_values(TableSet(spark, root), sensors=F.col("region").isNotNull()))
 
 
 def export_datasets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -110,7 +120,7 @@ def resample_year_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resample_year_sum(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.co2_year_total(_values(TableSet(spark, root)))
+    return analyses.co2_year_total(_float_values(TableSet(spark, root), _of_countries("co2")))
 
 
 def series_span(spark: SparkSession, root: str) -> DataFrame:
@@ -126,12 +136,10 @@ def sampling_interval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _country_temperature(t: TableSet, by_series: bool = False) -> DataFrame:
-    from pyspark.sql import functions as F
     return _values(t, by_series, F.col("region").isNull() & (F.col("sensor_type") == "temperature"))
 
 
 def _station_temperature(t: TableSet) -> DataFrame:
-    from pyspark.sql import functions as F
     return _values(t, sensors=F.col("region").isNotNull() & (F.col("sensor_type") == "temperature"))
 
 
@@ -144,7 +152,6 @@ def baseline_delta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def autocorrelation(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
     temps = _country_temperature(TableSet(spark, root))
     monthly = series.autocorrelation(temps).withColumn("form", F.lit("monthly"))
     # One row per series and year: the yearly form is short enough to order whole.
@@ -178,40 +185,40 @@ def kde(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pearson_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return stats.pearson_matrix(_values(TableSet(spark, root)))
+    return stats.pearson_matrix(_values(TableSet(spark, root), sensors=F.col("region").isNotNull()))
 
 
 # Country analyses -----------------------------------------------------------
 
 def temp_co2_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.temp_co2_correlation(_values(TableSet(spark, root)))
+    return analyses.temp_co2_correlation(_float_values(TableSet(spark, root), _of_countries("temperature", "co2")))
 
 
 def align_series(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.align_series(_values(TableSet(spark, root)))
+    return analyses.align_series(_float_values(TableSet(spark, root), _of_countries("temperature", "co2")))
 
 
 def top_emitters(spark: SparkSession, root: str, focus: str = "Valdoria", label: str = "VDR") -> DataFrame:
     t = TableSet(spark, root)
-    return analyses.top_emitters(_values(t), t.sensor_dim(), focus, label)
+    return analyses.top_emitters(_float_values(t, _of_countries("co2")), t.sensor_dim(), focus, label)
 
 
 def top_anomalies(spark: SparkSession, root: str, focus: str = "Valdoria", label: str = "VDR") -> DataFrame:
-    return analyses.top_anomalies(_values(TableSet(spark, root)), focus, label)
+    return analyses.top_anomalies(_float_values(TableSet(spark, root), _of_countries("temperature")), focus, label)
 
 
 def peak_anomaly_by_country(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return analyses.peak_anomaly_by_country(_values(t), t.locations)
+    return analyses.peak_anomaly_by_country(_values(t, sensors=_of_countries("temperature")), t.locations)
 
 
 def co2_total_by_country(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return analyses.co2_totals(_values(t), t.sensor_dim())
+    return analyses.co2_totals(_values(t, sensors=_of_countries("co2")), t.sensor_dim())
 
 
 def minmax_share(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.co2_minmax_share(_values(TableSet(spark, root)))
+    return analyses.co2_minmax_share(_values(TableSet(spark, root), sensors=_of_countries("co2")))
 
 
 # Integrity ------------------------------------------------------------------

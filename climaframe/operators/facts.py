@@ -96,6 +96,6 @@ SERIES_SQL = f"""
 SELECT sensor_id, sensor_reading_id, sensor_type, location_id, region, country,
        CASE WHEN region IS NULL THEN 'country' ELSE 'station' END AS level,
        timestamp AS date, CAST(year(timestamp) AS INTEGER) AS year,
-       coalesce(float_reading, CAST(int_reading AS DOUBLE)) AS value
+       coalesce(float_reading, CAST(int_reading AS DOUBLE)) AS value, float_reading
 FROM ({FACTS_SQL}) f
 """

@@ -316,7 +316,7 @@ SELECT sp.sensor_id, sp.year, y.median FROM sp LEFT JOIN y USING (sensor_id, yea
 
 RESAMPLE_YEAR_SUM_SQL = f"""
 WITH v AS (SELECT * FROM ({SERIES_SQL}) WHERE region IS NULL AND sensor_type = 'co2'),
-y AS (SELECT year, sum(value) AS total FROM v GROUP BY year),
+y AS (SELECT year, sum(float_reading) AS total FROM v GROUP BY year),
 sp AS (SELECT CAST(unnest(generate_series(min(year), max(year))) AS INTEGER) AS year FROM y)
 SELECT sp.year, coalesce(y.total, 0.0) AS total FROM sp LEFT JOIN y USING (year)
 """

@@ -180,6 +180,7 @@ def temp_co2_correlation(values: DataFrame, early_start: str = "1960-01-01", co2
 # DuckDB statements of the same results over the three warehouse tables,
 # used as tests of the plans above.
 _COUNTRY_ROWS = f"(SELECT * FROM ({SERIES_SQL}) s WHERE region IS NULL)"
+_FLOAT_ROWS = f"(SELECT * REPLACE (float_reading AS value) FROM ({SERIES_SQL}) s WHERE region IS NULL)"
 
 _WEIGHTS = """
 SELECT rank, country, total,
@@ -199,7 +200,7 @@ FROM c LEFT JOIN t USING (country)
 """
 
 TOP_EMITTERS_SQL = f"""
-WITH totals AS ({CO2_TOTAL_BY_COUNTRY_SQL}),
+WITH totals AS ({CO2_TOTAL_BY_COUNTRY_SQL.replace(_COUNTRY_ROWS, _FLOAT_ROWS)}),
 top AS (SELECT CAST(row_number() OVER (ORDER BY total DESC, country) AS INTEGER) AS rank, country, total
         FROM totals ORDER BY total DESC, country LIMIT 10),
 ranked AS (SELECT * FROM top
@@ -208,7 +209,7 @@ ranked AS (SELECT * FROM top
 """
 
 TOP_ANOMALIES_SQL = f"""
-WITH t AS (SELECT * FROM {_COUNTRY_ROWS} v WHERE sensor_type = 'temperature' AND value IS NOT NULL),
+WITH t AS (SELECT * FROM {_FLOAT_ROWS} v WHERE sensor_type = 'temperature' AND value IS NOT NULL),
 peaks AS (SELECT country, max(value) AS total FROM t WHERE year = (SELECT max(year) FROM t) GROUP BY country),
 top AS (SELECT CAST(row_number() OVER (ORDER BY total DESC, country) AS INTEGER) AS rank, country, total
         FROM peaks ORDER BY total DESC, country LIMIT 10),
@@ -241,7 +242,7 @@ ALIGN_SERIES_SQL = f"""
 SELECT country, year,
        avg(CASE WHEN sensor_type = 'temperature' THEN value END) AS temperature,
        avg(CASE WHEN sensor_type = 'co2' THEN value END) AS co2
-FROM {_COUNTRY_ROWS} v WHERE sensor_type IN ('temperature', 'co2') GROUP BY country, year
+FROM {_FLOAT_ROWS} v WHERE sensor_type IN ('temperature', 'co2') GROUP BY country, year
 """
 
 _CORRELATE = """
@@ -259,7 +260,7 @@ GROUP BY country
 """
 
 TEMP_CO2_CORRELATION_SQL = f"""
-WITH r AS (SELECT * FROM {_COUNTRY_ROWS} v WHERE sensor_type IN ('temperature', 'co2')),
+WITH r AS (SELECT * FROM {_FLOAT_ROWS} v WHERE sensor_type IN ('temperature', 'co2')),
 early AS (SELECT * FROM r WHERE (sensor_type = 'temperature' AND date > DATE '1960-01-01')
                              OR (sensor_type = 'co2' AND date <= DATE '2013-01-01')),
 lt AS (SELECT * FROM r WHERE sensor_type = 'temperature' AND date > DATE '1995-01-01'),

@@ -181,7 +181,9 @@ def export_datasets(facts: DataFrame, out_dir: str) -> DataFrame:
     """
     rows = served_rows(facts)
     (rows.write.mode("overwrite").partitionBy("dataset")
-     .option("header", True).csv(out_dir))
+     .option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(out_dir))
     return rows
 
 

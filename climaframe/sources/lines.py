@@ -105,7 +105,7 @@ def scan_trend_text(lines: DataFrame) -> DataFrame:
     """
     data = trend_lines_classified(lines).filter(F.col("kind") == "data").select(
         "file_name", "line_no", "text").distinct()
-    tokens = data.select("file_name", "line_no", F.split(F.trim(F.col("text")), r"\s+").alias("t"))
+    tokens = data.select("file_name", "line_no", F.split(F.regexp_replace("text", r"^\s+|\s+$", ""), r"\s+").alias("t"))
     t = F.col("t")
     return tokens.select(
         "file_name", "line_no",

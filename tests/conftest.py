@@ -23,13 +23,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # Only a test session may pick its own shared folder.
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="climaframe-ck-", dir="/tmp"),
+    }
     session = build_session("local[8]", conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Only a test session may pick its own shared folder.
-        folder = tempfile.mkdtemp(prefix="climaframe-ck-", dir="/tmp")
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from climaframe.functions.scalars import parse_double, round_half_even, strip_footnote
 from climaframe.operators import series, stats
-from climaframe.plans import analyses
+from climaframe.plans import analyses, wrangle
 
 SERIES_SCHEMA = ("sensor_id LONG, sensor_reading_id LONG, sensor_type STRING, location_id LONG, region STRING, "
                  "country STRING, level STRING, date DATE, year INT, value DOUBLE")
@@ -228,3 +228,15 @@ def test_blocks_need_a_halo_shorter_than_a_block(spark):
     df = series.series_positions(_uneven_series(spark))
     with pytest.raises(ValueError):
         series.in_blocks(df, before=4, after=0, block_rows=4)
+
+
+def test_constant_series_has_no_density(spark):
+    # The mean of 0.1, 0.1 and 0.1 is off by one bit.
+    rows = spark.createDataFrame([(1, 0.1)] * 3 + [(2, 0.1), (2, 0.3)], "sensor_id long, value double")
+    assert {r["sensor_id"] for r in stats.kde(rows).collect()} == {2}
+
+
+def test_staged_names_keep_their_spaces(spark, out_dir):
+    rows = spark.createDataFrame([("d", " A ")], "dataset string, country string")
+    wrangle.write_staged(rows, out_dir + "/staged")
+    assert spark.read.option("header", True).csv(out_dir + "/staged").first()["country"] == " A "
