@@ -145,8 +145,23 @@ def test_components_of_a_long_chain(spark):
     assert {r["id"]: r["component"] for r in found} == {**{i: 100 for i in range(100, 161)}, 3: 3, 5: 3}
 
 
+def test_linked_sets_equal_all_pairs():
+    dice = np.random.default_rng(1)
+    for case in range(40):
+        sets = [np.unique(dice.integers(0, 12, dice.integers(1, 12)) + 6 * dice.integers(0, 2)) for _ in range(25)]
+        known = dice.integers(0, 25, 25) if case % 2 else np.arange(25)
+        component = list(range(25))
+        for _ in sets:
+            for i, a in enumerate(sets):
+                for j, b in enumerate(sets):
+                    if known[i] == known[j] or 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)):
+                        component[i] = component[j] = min(component[i], component[j])
+        assert minhash_dedup.link_sets(sets, 75, known).tolist() == component
+
+
 def test_near_duplicate_documents(spark, monkeypatch):
-    monkeypatch.setattr(minhash_dedup, "BLOCK_SETS", 7)  # so that groups take several blocks
+    monkeypatch.setattr(minhash_dedup, "BLOCK_SETS", 5)  # so that groups take several blocks
+    monkeypatch.setattr(minhash_dedup, "SHARED_SETS", 2)
     dice = random.Random(8)
     base = [invented("aa", 120, seed).split() for seed in range(3)]
     texts = [None, "", "one two", "ONE two", "\n"]
