@@ -240,3 +240,36 @@ def test_staged_names_keep_their_spaces(spark, out_dir):
     rows = spark.createDataFrame([("d", " A ")], "dataset string, country string")
     wrangle.write_staged(rows, out_dir + "/staged")
     assert spark.read.option("header", True).csv(out_dir + "/staged").first()["country"] == " A "
+
+
+def test_approximate_quantiles_keep_their_rank(spark):
+    dice = np.random.default_rng(3)
+    series = {n: np.round(dice.normal(0, 5, n), 1 if n % 2 else 6) for n in (1, 2, 3, 4, 7, 10, 50, 149, 30_000)}
+    rows = [(n, "temperature", None, 2000, float(v)) for n, found in series.items() for v in found]
+    schema = "sensor_id long, sensor_type string, level string, year int, value double"
+    frame = spark.createDataFrame([*rows, (5, "temperature", None, 2000, None)], schema)
+
+    def rank_error(found, value, p):
+        """Distance of the exact rank from the ranks that ``value`` has, interpolated between values."""
+        ordered, wanted = np.sort(found), p * (len(found) - 1)
+        at = np.interp(value, *np.unique(ordered, return_index=True))
+        last = np.searchsorted(ordered, value, "right") - 1
+        if value == ordered[last]:
+            return max(at - wanted, wanted - last, 0)
+        return abs(last + (value - ordered[last]) / (ordered[last + 1] - ordered[last]) - wanted)
+
+    boxes = {r["sensor_id"]: r for r in stats.approx_box_stats(frame).collect()}
+    assert set(boxes) == set(series)
+    for n, found in series.items():
+        box = boxes[n]
+        assert box["n"] == n
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            assert rank_error(found, box[name], p) <= 0.001 * n + 1e-6
+        reach = 1.5 * (box["q3"] - box["q1"])
+        inside = found[(found >= box["q1"] - reach) & (found <= box["q3"] + reach)]
+        assert (box["whisker_low"], box["whisker_high"]) == (inside.min(), inside.max())
+        assert box["outliers"] == n - len(inside)
+    (row,) = stats.approx_year_median(frame).collect()
+    together = np.concatenate(list(series.values()))
+    assert row["n"] == len(together) and row["level"] is None
+    assert rank_error(together, row["median"], 0.5) <= 0.001 * len(together)
