@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climaframe.llm.components import stored
 from climaframe.llm.text_tasks import add_text_columns
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -91,6 +92,7 @@ def pack_documents(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> Data
         .select("doc_id", "n_tokens", F.explode(starts).alias("start"))
         .select("doc_id", "start", F.least(F.col("n_tokens") - F.col("start"), F.lit(longest)).alias("size"))
     )
+    pieces = stored(pieces, "pieces")  # counted and then dealt out; texts are tokenized once
     shards = max(1, -(-pieces.count() // SHARD_PIECES))
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
 
