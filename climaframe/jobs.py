@@ -8,6 +8,8 @@ loads, quarantine) write below the output folder of ``output_root``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,13 +48,13 @@ def _of_country(country: str):
     return F.col("country") == country
 
 
-def _values(t: TableSet, by_series: bool = False, sensors=None) -> DataFrame:
+def _values(t: TableSet, sensors=None) -> DataFrame:
     """Series rows; ``sensors`` (a condition on the sensor dimension) keeps
     only the chosen series, and their readings are selected before any
     shuffle."""
     if sensors is None:
-        return facts_ops.series_values(t.readings, t.sensor_dim(), by_series)
-    return facts_ops.series_values(t.readings, t.sensor_dim().filter(sensors), by_series, prefilter=True)
+        return facts_ops.series_values(t.readings, t.sensor_dim())
+    return facts_ops.series_values(t.readings, t.sensor_dim().filter(sensors), prefilter=True)
 
 
 def _of_countries(*types: str) -> Column:
@@ -135,8 +137,8 @@ def sampling_interval(spark: SparkSession, root: str) -> DataFrame:
     return series.sampling_interval(_values(TableSet(spark, root)))
 
 
-def _country_temperature(t: TableSet, by_series: bool = False) -> DataFrame:
-    return _values(t, by_series, F.col("region").isNull() & (F.col("sensor_type") == "temperature"))
+def _country_temperature(t: TableSet) -> DataFrame:
+    return _values(t, F.col("region").isNull() & (F.col("sensor_type") == "temperature"))
 
 
 def _station_temperature(t: TableSet) -> DataFrame:
@@ -212,6 +214,12 @@ def peak_anomaly_by_country(spark: SparkSession, root: str) -> DataFrame:
     return analyses.peak_anomaly_by_country(_values(t, sensors=_of_countries("temperature")), t.locations)
 
 
+def monthly_climatology(spark: SparkSession, root: str, first_year: int = 1951, last_year: int = 1980) -> DataFrame:
+    """The baseline that anomaly files are relative to, for each country and calendar month."""
+    temps = _float_values(TableSet(spark, root), _of_countries("temperature"))
+    return analyses.monthly_climatology(temps, first_year, last_year)
+
+
 def co2_total_by_country(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return analyses.co2_totals(_values(t, sensors=_of_countries("co2")), t.sensor_dim())
@@ -373,7 +381,25 @@ def initial_load(spark: SparkSession, root: str, database: str | None = None) ->
     stations = wrangle.wrangle_station_sheets(t["workbook_cells"], t["station_lookup"], t["country_catalog"])
     staged = warehouse.staged_for_load(temp, co2, stations)
     db = database or _fresh_database("climaframe_load")
-    return warehouse.initial_load(spark, staged, t["country_catalog"], db, output_root(spark, f"{db}_scratch"))
+    return warehouse.initial_load(spark, staged, t["country_catalog"], db, output_root(spark, f"{db}_scratch"),
+                                  output_root(spark, db))
+
+
+def update_from_station_csv(spark: SparkSession, root: str, database: str,
+                            sheets: list[str] | None = None) -> DataFrame:
+    """Stage the workbook values of the chosen sheets as headed CSV files and
+    add from those files every reading that ``database`` lacks."""
+    from climaframe.plans import warehouse
+    t = TableSet(spark, root)
+    chosen = sheets or list(warehouse.METRIC_TYPES)
+    target = output_root(spark, "station_csv")
+    cells = t["workbook_cells"].filter(F.col("sheet").isin(chosen))
+    staged = wrangle.wrangle_station_sheets(cells, t["station_lookup"], t["country_catalog"])
+    staged.write.parquet(f"{target}/parsed")
+    wrangle.write_station_csv(spark.read.parquet(f"{target}/parsed"), target, chosen)
+    updates = [wrangle.read_station_csv(spark, f"{target}/{sheet}", sheet) for sheet in chosen]
+    rows = reduce(DataFrame.unionByName, updates).filter("country IS NOT NULL AND year IS NOT NULL")
+    return warehouse.apply_station_updates(spark, rows, database)
 
 
 def sql_query(spark: SparkSession, root: str, query: str | None = None, args: dict | None = None) -> DataFrame:

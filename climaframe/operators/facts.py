@@ -28,29 +28,22 @@ def sensor_dimension(sensors: DataFrame, locations: DataFrame) -> DataFrame:
     ).withColumn("level", F.when(F.col("region").isNull(), "country").otherwise("station"))
 
 
-def distinct_readings(readings: DataFrame, by_series: bool = False) -> DataFrame:
+def distinct_readings(readings: DataFrame) -> DataFrame:
     """Readings with each ``sensor_reading_id`` once.
 
     Rows that share an id are identical copies, so they also share their
-    ``sensor_id``.  By default the deduplication shuffles on the reading
-    id as well, which spreads the rows of a sensor with very many readings
-    over all tasks; aggregates downstream then combine map-side.  With
-    ``by_series`` the rows are hash partitioned on ``sensor_id`` first and
-    deduplicated within that partitioning, for consumers that order each
-    whole series in one window anyway: the window then needs no second
-    shuffle.
+    ``sensor_id``.  The deduplication shuffles on the reading id as well,
+    which spreads the rows of a sensor with very many readings over all
+    tasks; aggregates downstream then combine map-side.
     """
-    if by_series:
-        readings = readings.repartition("sensor_id")
     return readings.dropDuplicates(["sensor_id", "sensor_reading_id"])
 
 
-def reading_facts(readings: DataFrame, sensor_dim: DataFrame, by_series: bool = False,
-                  prefilter: bool = False) -> DataFrame:
+def reading_facts(readings: DataFrame, sensor_dim: DataFrame, prefilter: bool = False) -> DataFrame:
     """Every distinct reading with its sensor and location columns.
 
     Readings without a sensor, or whose sensor has no location, drop out.
-    ``by_series`` is passed to ``distinct_readings``.  With ``prefilter``
+    With ``prefilter``
     (for a dimension narrowed to a few sensors) readings are first
     semi-joined to the dimension's sensors, which adaptive execution
     broadcasts when they are few, so only the chosen readings reach the
@@ -58,21 +51,20 @@ def reading_facts(readings: DataFrame, sensor_dim: DataFrame, by_series: bool =
     """
     if prefilter:
         readings = readings.join(sensor_dim.select("sensor_id"), "sensor_id", "left_semi")
-    facts = distinct_readings(readings, by_series).join(sensor_dim, "sensor_id", "inner")
+    facts = distinct_readings(readings).join(sensor_dim, "sensor_id", "inner")
     return facts.select(
         *READING_COLUMNS, "sensor_type", "location_id", *LOCATION_COLUMNS, "level",
     )
 
 
-def series_values(readings: DataFrame, sensor_dim: DataFrame, by_series: bool = False,
-                  prefilter: bool = False) -> DataFrame:
+def series_values(readings: DataFrame, sensor_dim: DataFrame, prefilter: bool = False) -> DataFrame:
     """One row per distinct reading as a series point.
 
     ``value`` is the float reading, else the integer reading, else null.
     ``date`` is the reading's timestamp and ``year`` its calendar year.
-    ``by_series`` and ``prefilter`` are passed to ``reading_facts``.
+    ``prefilter`` is passed to ``reading_facts``.
     """
-    return reading_facts(readings, sensor_dim, by_series, prefilter).select(
+    return reading_facts(readings, sensor_dim, prefilter).select(
         "sensor_id", "sensor_reading_id", "sensor_type", "location_id", "region", "country", "level",
         F.col("timestamp").alias("date"),
         F.year("timestamp").alias("year"),

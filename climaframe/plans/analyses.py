@@ -106,6 +106,14 @@ def peak_anomaly_by_country(values: DataFrame, locations: DataFrame) -> DataFram
     return peaks.join(newest, "country", "left").select("country", "peak", "peak_date", "max_location_id")
 
 
+def monthly_climatology(values: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Mean anomaly of each country and calendar month over a reference period,
+    both years included; every reading weighs the same."""
+    inside = _country_rows(values, "temperature").filter(F.col("year").between(first_year, last_year))
+    return inside.groupBy("country", F.month("date").alias("month")).agg(
+        F.avg("value").alias("mean_anomaly"), F.count("value").alias("n"))
+
+
 def co2_minmax_share(values: DataFrame) -> DataFrame:
     """Per country and year the CO2 total, scaled min-max and as a share,
     across the countries of that year."""
@@ -228,6 +236,11 @@ SELECT p.country, p.peak, d.peak_date, m.max_location_id
 FROM p JOIN d USING (country) LEFT JOIN m USING (country)
 """
 
+MONTHLY_CLIMATOLOGY_SQL = f"""
+SELECT country, month(date) AS month, avg(float_reading) AS mean_anomaly, count(float_reading) AS n
+FROM {_COUNTRY_ROWS} v WHERE sensor_type = 'temperature' AND year BETWEEN 1951 AND 1980 GROUP BY ALL
+"""
+
 MINMAX_SHARE_SQL = f"""
 WITH t AS (SELECT country, year, coalesce(sum(value), 0.0) AS total FROM {_COUNTRY_ROWS} v
            WHERE sensor_type = 'co2' GROUP BY country, year)

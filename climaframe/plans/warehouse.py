@@ -156,7 +156,7 @@ def _stored_readings_view(wh: Warehouse, new_reading_ids: DataFrame) -> DataFram
 
 
 def initial_load(spark: SparkSession, staged: DataFrame, catalog: DataFrame, database: str,
-                 scratch: str) -> DataFrame:
+                 scratch: str, location: str | None = None) -> DataFrame:
     """Load staged rows into the warehouse tables of ``database``.
 
     One location per distinct ``(country, region)`` (region null for
@@ -166,9 +166,10 @@ def initial_load(spark: SparkSession, staged: DataFrame, catalog: DataFrame, dat
     its type requires.  Locations with names longer than the stored limit
     are quarantined with their sensors and readings under ``scratch``.
     All rules are checked before the first append; parents are written
-    before children.  Returns the stored readings with their names.
+    before children.  A new database keeps its tables under ``location``.
+    Returns the stored readings with their names.
     """
-    wh = create_tables(spark, database)
+    wh = create_tables(spark, database, location)
     # The staged rows come from parsing every landed file; they are written
     # once and every table below is built from that copy.
     staged.write.mode("overwrite").parquet(f"{scratch}/staged")
@@ -305,12 +306,21 @@ def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str
     all_sensors = wh.table("sensors").groupBy("location_id", "sensor_type").agg(
         F.min("sensor_id").alias("sensor_id"))
     proposed = keyed.join(all_sensors, ["location_id", "sensor_type"])
-    # Only stored readings that share a key with an update can block it; the
-    # semi-join lets adaptive execution broadcast the (small) update keys and
-    # filter the stored readings before anything of theirs is shuffled.
-    blocking = wh.table("sensor_readings").select("sensor_id", "timestamp").join(
-        proposed.select("sensor_id", "timestamp"), ["sensor_id", "timestamp"], "left_semi")
-    candidates = proposed.join(blocking, ["sensor_id", "timestamp"], "left_anti")
+    # A station's name can have several stored locations and sensors; a reading
+    # of any of them holds the key.  The semi-join lets adaptive execution
+    # broadcast the (small) update keys and filter the stored readings before
+    # anything of theirs is shuffled.
+    places = wh.table("locations").select("location_id", "country", "region").distinct().join(
+        all_locations.withColumnsRenamed({"location_id": "_kept", "country": "_country", "region": "_region"}),
+        F.col("country").eqNullSafe(F.col("_country")) & F.col("region").eqNullSafe(F.col("_region")))
+    namesakes = wh.table("sensors").join(places, "location_id").select(
+        F.col("_kept").alias("location_id"), "sensor_type", F.col("sensor_id").alias("holder")).distinct()
+    held = proposed.select("location_id", "sensor_type", "sensor_id", "timestamp").join(
+        namesakes, ["location_id", "sensor_type"])
+    stored = wh.table("sensor_readings").select(F.col("sensor_id").alias("holder"), "timestamp")
+    stored = stored.join(held.select("holder", "timestamp"), ["holder", "timestamp"], "left_semi")
+    blocked = held.join(stored, ["holder", "timestamp"], "left_semi").select("sensor_id", "timestamp")
+    candidates = proposed.join(blocked, ["sensor_id", "timestamp"], "left_anti")
     new_readings = candidates.select(
         "sensor_id", "timestamp", *route_value(F.col("sensor_type"), F.col("value"), F.lit(None).cast("int")))
     new_readings = _materialize(spark, with_ids(new_readings, "sensor_reading_id", wh.max_id("sensor_readings")))

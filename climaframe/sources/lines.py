@@ -43,21 +43,27 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Read landed text files into a line table.
 
-    Files are read as bytes so that the Latin-1 text is decoded exactly;
-    ``posexplode`` of the split content numbers the lines.
+    Files are read as bytes, so that Latin-1 text stays exact.  Only a line
+    feed ends a line; nothing follows the last one.
     """
     files = spark.read.format("binaryFile").load(path)
     name = F.element_at(F.split(F.col("path"), "/"), -1)
-    text = decode_latin1(F.col("content"))
-    parts = F.split(text, r"\r?\n", -1)
-    # A final line break does not start another line.
-    parts = F.when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    parts = F.split(decode_latin1(F.col("content")), "\n", -1)
+    parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     exploded = files.select(name.alias("file_name"), F.posexplode(parts).alias("pos", "text"))
     return exploded.select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
         F.encode(F.col("text"), "ISO-8859-1").alias("line"))
 
 
+def read_landed_text(spark: SparkSession, trend_path: str, export_path: str) -> DataFrame:
+    """Every line of the landed temperature (``trend``) and emission (``co2``) files as text."""
+    trend, export = [
+        decoded_lines(lines_from_files(spark, path)).select(F.lit(source).alias("source"), "*")
+        for source, path in (("trend", trend_path), ("co2", export_path))]
+    return trend.unionByName(export)
+
+
 # A data line: twelve whitespace-separated tokens, the first two integers.
 # The month (group 1) is range-checked separately.
 DATA_LINE = r"^\s*[+-]?[0-9]+\s+([+-]?[0-9]+)(\s+\S+){10}\s*$"

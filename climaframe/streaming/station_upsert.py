@@ -19,6 +19,9 @@ event-time watermark on ``received_at``:
   every row of a key that becomes final now arrived at or after that
   watermark.  So a micro-batch reads only the log days from the previous
   watermark on: its work follows the arrival window, not the whole log.
+* A new station takes its coordinates from its earliest row that has any.
+  Final rows of a station that is not stored and has no such row yet are
+  kept in a waiting table, one folder for each batch, and join the next one.
 * When the input is finished, ``flush`` applies the remaining keys,
   including rows that arrived later than the allowed lateness.
 
@@ -32,13 +35,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaframe.plans.warehouse import apply_station_updates
+from climaframe.plans.warehouse import apply_station_updates, create_tables
 
 UPDATE_SCHEMA = (
     "batch_id STRING, received_at TIMESTAMP, year INT, country STRING, alpha_3 STRING, region STRING, "
     "latitude DOUBLE, longitude DOUBLE, metric STRING, value DOUBLE"
 )
 KEY = ["country", "region", "metric", "year"]
+STATION = ["country", "region"]
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -78,7 +82,21 @@ def apply_final(spark: SparkSession, log_dir: str, progress_dir: str, database:
     first_seen = recent.groupBy(*KEY).agg(F.min("received_at").alias("first_seen"))
     final_keys = first_seen.filter(F.col("first_seen") < F.lit(now).cast("timestamp")).select(*KEY)
     rows = recent.join(final_keys, KEY, "left_semi").drop("epoch", "received_day")
-    return apply_station_updates(spark, rows, database)
+    return apply_station_updates(spark, _placed_rows(rows, f"{progress_dir}_waiting", database, now, epoch), database)
+
+
+def _placed_rows(rows: DataFrame, waiting_dir: str, database: str, watermark: str | None, epoch: int) -> DataFrame:
+    """Final rows, earlier waiting ones included, of stations that are stored
+    or whose earliest coordinates are final; the others go on waiting."""
+    waiting = _read(rows.sparkSession, f"{waiting_dir}/{epoch - 1}")
+    if waiting is not None:
+        rows = rows.unionByName(waiting)
+    placed = rows.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                         & (F.col("received_at") < F.lit(watermark).cast("timestamp")))
+    stored = create_tables(rows.sparkSession, database).table("locations")
+    known = placed.select(*STATION).unionByName(stored.select(*STATION)).distinct()
+    rows.join(known, STATION, "left_anti").write.mode("overwrite").parquet(f"{waiting_dir}/{epoch}")
+    return rows.join(known, STATION, "left_semi")
 
 
 def upsert_batch(batch: DataFrame, epoch_id: int, log_dir: str, progress_dir: str, database: str,

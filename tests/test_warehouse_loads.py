@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from climaframe import jobs
 from climaframe.operators import quality
-from climaframe.plans import warehouse
+from climaframe.plans import warehouse, wrangle
+from climaframe.streaming import station_upsert
 from climaframe.tables import TableSet
 from tests.conftest import data_root
 
@@ -66,3 +68,89 @@ def test_drop_tables_children_first_then_nothing(spark):
 def test_sql_query_binds_parameters(spark, sf001):
     got = jobs.sql_query(spark, sf001, "SELECT count(*) AS n FROM locations WHERE country = :c", {"c": "Valdoria"})
     assert got.first()["n"] > 0
+
+
+LOCATED = ["country", "region", "alpha_3", "latitude", "longitude"]
+UPDATES = station_upsert.UPDATE_SCHEMA
+
+
+def _rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
+
+
+def test_initial_load_stores_rounded_values_at_their_own_location(spark, out_dir):
+    day, long_name = dt.date(2000, 1, 1), "x" * 61
+    staged = spark.createDataFrame([
+        ("temperature", day, "Aland", None, None, None, 0.0625),
+        ("co2", day, "Aland", None, None, None, 1.2345678),
+        ("Neuschnee", day, "Aland", "Hill", 46.5, 7.25, 2.5),
+        ("Jahrestemperatur", day, "Aland", "Hill", 46.5, 7.25, 4.123456789),
+        ("Jahrestemperatur", day, "Aland", long_name, 1.0, 2.0, 5.0),
+    ], "dataset string, date date, country string, region string, latitude double, longitude double, value double")
+    catalog = spark.createDataFrame([("Aland", "ALD", 1), ("Aland", "XXX", 2)],
+                                    "db_name string, alpha3 string, entry_pos int")
+    db = _db("values")
+    stored = warehouse.initial_load(spark, staged, catalog, db, f"{out_dir}/scratch", f"{out_dir}/tables")
+    assert _rows(stored, "region", "sensor_type", "int_reading", "float_reading") == sorted([
+        (None, "temperature", None, 0.062), (None, "co2", None, 1.23457),
+        ("Hill", "new_snow", 2, None), ("Hill", "temperature", None, 4.123456789)], key=str)
+    assert _rows(warehouse.Warehouse(spark, db).table("locations"), *LOCATED) == sorted([
+        ("Aland", None, "ALD", None, None), ("Aland", "Hill", "ALD", 46.5, 7.25)], key=str)
+    assert _rows(spark.read.parquet(f"{out_dir}/scratch/quarantine/locations"), "region") == [(long_name,)]
+
+
+def _update(batch, received, year, region, value, latitude=1.0, metric="Jahrestemperatur"):
+    return (batch, received, year, "Aland", "ALD" if latitude else None, region, latitude, latitude, metric, value)
+
+
+def test_the_earliest_update_wins_a_new_key_and_stored_rows_stay(spark):
+    first, later = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    db = _db("winners")
+    stored = warehouse.apply_station_updates(
+        spark, spark.createDataFrame([_update("a", first, 1999, "Hill", 1.0)], UPDATES), db)
+    assert stored.count() == 1
+    added = warehouse.apply_station_updates(spark, spark.createDataFrame([
+        _update("b", first, 1999, "Hill", 9.0),  # stored already
+        _update("c", later, 2000, "Hill", 2.0), _update("d", first, 2000, "Hill", 3.0),  # the earlier one
+        _update("b", first, 2001, "Hill", 5.0), _update("a", first, 2001, "Hill", 6.0),  # the first batch
+        _update("a", first, 2002, "Hill", None), _update("a", first, 2002, "Hill", 8.0),  # nulls last
+        _update("a", first, 2003, "Hill", None),
+    ], UPDATES), db)
+    assert _rows(added, "timestamp", "float_reading") == [
+        (dt.date(2000, 1, 1), 3.0), (dt.date(2001, 1, 1), 6.0), (dt.date(2002, 1, 1), 8.0),
+        (dt.date(2003, 1, 1), None)]
+
+
+def test_streamed_stations_take_their_earliest_coordinates(spark, out_dir):
+    """New stations are stored as the batch update stores them, whichever year their updates arrive."""
+    drops = [
+        [_update("a", dt.datetime(2019, 1, 1), 2000, "Hill", 1.0, None),
+         _update("a", dt.datetime(2019, 1, 1), 2000, "Bare", 1.0, None)],
+        [_update("b", dt.datetime(2020, 1, 1), 2001, "Hill", 2.0, 46.5)],
+        [_update("c", dt.datetime(2022, 1, 1), 2002, "Hill", 3.0, 47.0),
+         _update("c", dt.datetime(2022, 1, 1), 2000, "Hill", 9.0, 47.0)],
+    ]
+    streamed, batch = _db("streamed"), _db("batch")
+    for number, rows in enumerate(drops):
+        spark.createDataFrame(rows, UPDATES).coalesce(1).write.parquet(f"{out_dir}/landing/{number}")
+        station_upsert.start_station_upsert(
+            spark, f"{out_dir}/landing/*", streamed, f"{out_dir}/log", f"{out_dir}/progress").awaitTermination()
+    station_upsert.flush(spark, f"{out_dir}/log", streamed)
+    warehouse.apply_station_updates(spark, spark.createDataFrame(sum(drops, []), UPDATES), batch)
+    stored = [warehouse.Warehouse(spark, db) for db in (streamed, batch)]
+    places = [_rows(wh.table("locations"), *LOCATED) for wh in stored]
+    assert places[0] == places[1] == [
+        ("Aland", "Bare", None, None, None), ("Aland", "Hill", "ALD", 46.5, 46.5)]
+    values = [_rows(wh.table("sensor_readings"), "timestamp", "float_reading") for wh in stored]
+    assert values[0] == values[1] and len(values[0]) == 4
+
+
+def test_station_csv_keeps_text_and_gaps(spark, out_dir):
+    rows = [(2000, "Aland", None, ' "Hill", A ', 1.5, None, "Neuschnee", 3.0), (2001, None, "ALD", "B", None, 2.5,
+                                                                             "Neuschnee", None)]
+    columns = ["year", "country", "alpha_3", "region", "latitude", "longitude", "metric", "value"]
+    stations = spark.createDataFrame(
+        rows, "year int, country string, alpha_3 string, region string, latitude double, longitude double, "
+              "metric string, value double")
+    wrangle.write_station_csv(stations, out_dir, ["Neuschnee"])
+    assert _rows(wrangle.read_station_csv(spark, f"{out_dir}/Neuschnee", "Neuschnee"), *columns) == rows

@@ -43,6 +43,7 @@ CASES = {
     "top_emitters": (jobs.top_emitters, analyses.TOP_EMITTERS_SQL),
     "top_anomalies": (jobs.top_anomalies, analyses.TOP_ANOMALIES_SQL),
     "peak_anomaly_by_country": (jobs.peak_anomaly_by_country, analyses.PEAK_ANOMALY_BY_COUNTRY_SQL),
+    "monthly_climatology": (jobs.monthly_climatology, analyses.MONTHLY_CLIMATOLOGY_SQL),
     "co2_total_by_country": (jobs.co2_total_by_country, analyses.CO2_TOTAL_BY_COUNTRY_SQL),
     "minmax_share": (jobs.minmax_share, analyses.MINMAX_SHARE_SQL),
     "check_one_reading": (jobs.check_one_reading, quality.CHECK_ONE_READING_SQL),
