@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
-# Control strings of common chat templates without their opening bracket.
-TAILS = r"(?=\|im_(?:start|sep|end)\|>|\|endoftext\|>|/?s>|<?/?SYS>>|/?INST\])"
+# Control strings of common chat templates without their opening bracket, the inner
+# one of two.  None holds a bracket that opens, so escaping one never hides another.
+TAILS = r"(?=\|im_(?:start|sep|end)\|>|\|endoftext\|>|/?s>|/?SYS>>|/?INST\])"
 CONTROL = r"[<\[]\\*" + TAILS
 ESCAPED = r"([<\[])\\(\\*)" + TAILS
 LEARNED_ROLE = "assistant"
@@ -52,14 +53,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     Turns come by ``turn``, those with equal numbers by role and text; null roles
     and texts are empty, repeated rows are kept.  ``loss_spans`` are the places
     (start from 1, length, in characters) of the assistant's texts in the
-    formatted text, those a model learns to write.  ``round_trip`` tells whether
-    reading the output gives back the turns.
+    formatted text, those a model learns to write.  ``round_trip`` tells that
+    reading the output gives back the turns; if it did not, the query would fail.
+    Bytes that are not UTF-8 become U+FFFD first, as no reader could return them.
     """
     given = turns.select(
         "conv_id",
         "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
+        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
     head = F.concat(F.lit(START), written(F.col("role")), F.lit(SEPARATOR))
     placed = given.withColumn("head", head).withColumn("body", written(F.col("text")))
@@ -77,10 +79,17 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
     whole = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit(END))), "")
     source = F.transform("pieces", lambda p: F.struct(p["role"].alias("role"), p["text"].alias("text")))
+    lost = F.raise_error(F.concat(F.lit("Turns would not come back from conversation "), F.col("conv_id").cast("string")))
     return (
         pieces.withColumn("formatted", whole)
         .withColumn("round_trip", read_turns(F.col("formatted")) == source)
-        .select("conv_id", "formatted", F.size("pieces").cast("long").alias("n_turns"), "loss_spans", "round_trip")
+        .select(
+            "conv_id",
+            F.when(F.col("round_trip"), F.col("formatted")).otherwise(lost).alias("formatted"),
+            F.size("pieces").cast("long").alias("n_turns"),
+            "loss_spans",
+            "round_trip",
+        )
     )
 
 

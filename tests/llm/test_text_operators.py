@@ -120,6 +120,21 @@ def test_chat_turns_come_back(spark):
     assert (found[3]["n_turns"], found[3]["loss_chars"]) == (2, 6)
 
 
+def test_chat_marks_with_two_brackets_come_back(spark):
+    # Made up: turns that hold the system marks of a chat template, whole, cut and escaped.
+    marks = ["<<SYS>>", "<</SYS>>", "[<SYS>>", "<<\\SYS>>", "<\\<SYS>>", "<<<SYS>> a <</SYS>>>", "<[/INST]<<s>"]
+    rows = [(c, 0, "assistant", text) for c, text in enumerate(marks)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    broken = F.concat("text", F.expr("CAST(X'FF' AS STRING)"))
+    turns = turns.union(turns.where("conv_id = 0").select(F.lit(100), "turn", "role", broken))
+    found = {r["conv_id"]: r for r in chat_format.digest_formatted(chat_format.format_conversations(turns)).collect()}
+    for conversation, text in [*enumerate(marks), (100, "<<SYS>>\ufffd")]:
+        row = found[conversation]
+        assert row["round_trip"] and row["loss_chars"] == len(text)
+        assert row["loss_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+        assert row["turns_sha256"] == hashlib.sha256(f"assistant\n{text}\n".encode()).hexdigest()
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("a.org", "/x", "block"), ("com", "", "block")], "host string, path string, verdict string"
