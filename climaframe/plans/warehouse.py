@@ -10,12 +10,18 @@ refer to are fixed on storage and never recomputed.
 
 Updates insert only natural keys that are not stored yet (anti-joins on
 the keys), so a repeated run adds nothing and stored rows never change.
+Only rows that a stream of updates added itself are amended, when an earlier
+update of theirs arrives late.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +68,39 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         for table in reversed(DROP_ORDER):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE[table].fields)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet")
+            statement = f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet"
+            try:
+                self.spark.sql(statement)
+            except SparkRuntimeException as error:
+                if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                    raise
+                # A table that was amended and then dropped left its first folder.
+                self.spark.sql(f"{statement} LOCATION '{self._new_folder(table)}'")
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE[table].fields]).write.insertInto(
             self.name(table))
 
+    def _new_folder(self, table: str) -> str:
+        root = self.spark.catalog.getDatabase(self.database).locationUri
+        return f"{root.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
+
+    def amend(self, table: str, changes: DataFrame) -> None:
+        """Give stored rows the values in ``changes``: the table's id and some of its columns.
+
+        All rows are written to a new folder and the table is pointed there in
+        one step, so readers see either state and no stored file is touched.
+        Rows that others append meanwhile would be left behind.
+        """
+        key, new = ID_COLUMNS[table], [c for c in changes.columns if c != ID_COLUMNS[table]]
+        changed = changes.dropDuplicates([key]).select(key, F.struct(*new).alias("_new"))
+        rows = self.table(table).join(changed, key, "left")
+        columns = [F.when(F.col("_new").isNotNull(), F.col(f"_new.{f.name}")).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
+                   if f.name in new else F.col(f.name) for f in WAREHOUSE[table].fields]
+        folder = self._new_folder(table)
+        rows.select(*columns).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+
     def max_id(self, table: str) -> int:
         """The largest stored id of a table (0 when empty): one aggregate row."""
         return int(self.table(table).agg(F.coalesce(F.max(ID_COLUMNS[table]), F.lit(0))).first()[0])
@@ -257,7 +290,29 @@ def check_before_write(locations: DataFrame | None = None, sensors: DataFrame |
 METRIC_TYPES = {sheet: sensor_type for sheet, sensor_type, _ in STATION_METRICS}
 
 
-def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str) -> DataFrame:
+def _typed_updates(spark: SparkSession, updates: DataFrame) -> DataFrame:
+    metric_types = spark.createDataFrame(list(METRIC_TYPES.items()), "metric STRING, sensor_type STRING")
+    return updates.distinct().join(F.broadcast(metric_types), "metric").withColumn(
+        "timestamp", year_to_date(F.col("year")))
+
+
+def _winning_values(rows: DataFrame) -> DataFrame:
+    """The value of the earliest received update of each reading key."""
+    order = F.struct("received_at", "batch_id", F.col("value").isNull(), "value")
+    return rows.groupBy("country", "region", "sensor_type", "timestamp").agg(
+        F.min_by("value", order).alias("value"))
+
+
+def _station_attributes(rows: DataFrame) -> DataFrame:
+    """Code and coordinates of each station's earliest received row with coordinates."""
+    attributes = F.struct("alpha_3", "latitude", "longitude")
+    return rows.groupBy("country", "region").agg(
+        F.min_by(attributes, F.struct(F.col("latitude").isNull() | F.col("longitude").isNull(), "received_at",
+                                      "batch_id", attributes)).alias("a"))
+
+
+def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str,
+                          ledger: str | None = None) -> DataFrame:
     """Append staged station updates, inserting only natural keys not yet stored.
 
     Natural keys: location ``(country, region)``, sensor ``(location,
@@ -265,22 +320,17 @@ def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str
     the earliest received update wins (ties by batch id, then the smaller
     value, nulls last); stored rows always win.  New stations take
     country, code and coordinates from their earliest received row with
-    coordinates.  Returns the readings added.
+    coordinates.  Returns the readings added.  Ids of added locations and
+    readings are noted below the folder ``ledger``, if given, before they are
+    stored; ``amend_station_updates`` changes no others.
     """
     wh = create_tables(spark, database)
-    metric_types = spark.createDataFrame(list(METRIC_TYPES.items()), "metric STRING, sensor_type STRING")
-    rows = updates.distinct().join(F.broadcast(metric_types), "metric").withColumn(
-        "timestamp", year_to_date(F.col("year")))
-    order = F.struct("received_at", "batch_id", F.col("value").isNull(), "value")
-    winners = rows.groupBy("country", "region", "sensor_type", "timestamp").agg(
-        F.min_by("value", order).alias("value"))
+    rows = _typed_updates(spark, updates)
+    winners = _winning_values(rows)
 
     stored_locations = wh.table("locations").groupBy("country", "region").agg(
         F.min("location_id").alias("location_id"))
-    station_attrs = rows.groupBy("country", "region").agg(
-        F.min_by(F.struct("alpha_3", "latitude", "longitude"),
-                 F.struct(F.col("latitude").isNull() | F.col("longitude").isNull(), "received_at", "batch_id")
-                 ).alias("a"))
+    station_attrs = _station_attributes(rows)
     new_places = station_attrs.join(
         stored_locations, (station_attrs["country"] == stored_locations["country"])
         & station_attrs["region"].eqNullSafe(stored_locations["region"]), "left_anti").select(
@@ -288,6 +338,8 @@ def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str
         "region", "country", F.col("a.alpha_3").alias("alpha_3"))
     new_locations = _materialize(spark, with_ids(new_places, "location_id", wh.max_id("locations")))
     check_before_write(locations=new_locations)
+    if ledger:
+        new_locations.select("location_id").write.mode("append").parquet(f"{ledger}/locations")
     wh.append("locations", new_locations)
 
     all_locations = wh.table("locations").groupBy("country", "region").agg(
@@ -325,10 +377,42 @@ def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str
         "sensor_id", "timestamp", *route_value(F.col("sensor_type"), F.col("value"), F.lit(None).cast("int")))
     new_readings = _materialize(spark, with_ids(new_readings, "sensor_reading_id", wh.max_id("sensor_readings")))
     check_before_write(readings=new_readings, parent_sensors=wh.table("sensors"))
+    if ledger:
+        new_readings.select("sensor_reading_id").write.mode("append").parquet(f"{ledger}/sensor_readings")
     wh.append("sensor_readings", new_readings)
     return _stored_readings_view(wh, new_readings.select("sensor_reading_id"))
 
 
+def amend_station_updates(spark: SparkSession, updates: DataFrame, database: str, ledger: str) -> None:
+    """Let the earliest of all ``updates`` decide the rows noted in ``ledger``.
+
+    Readings take the value, stations the code and coordinates that one batch
+    of all updates would have given them, although another update was stored
+    first.  A table without such a row stays as it is.
+    """
+    wh = create_tables(spark, database)
+    rows = _typed_updates(spark, updates)
+
+    def differing(stored: DataFrame, right: DataFrame, keys: list[str], table: str, columns: list[str]) -> None:
+        noted = spark.read.parquet(f"{ledger}/{table}").distinct()
+        new = right.withColumnsRenamed({c: f"_{c}" for c in [*keys, *columns]})
+        same_key = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+        changes = _materialize(spark, stored.join(noted, ID_COLUMNS[table], "left_semi").join(new, same_key).where(
+            ~same).select(ID_COLUMNS[table], *[F.col(f"_{c}").alias(c) for c in columns]))
+        if not changes.isEmpty():
+            wh.amend(table, changes)
+
+    places = _station_attributes(rows).select("country", "region", "a.*")
+    differing(wh.table("locations"), places, ["country", "region"], "locations", ["alpha_3", "latitude", "longitude"])
+    values = _winning_values(rows).select("country", "region", "sensor_type", "timestamp", *route_value(
+        F.col("sensor_type"), F.col("value"), F.lit(None).cast("int"))).drop("bool_reading")
+    readings = wh.table("sensor_readings").join(wh.table("sensors"), "sensor_id").join(
+        wh.table("locations").select("location_id", "country", "region"), "location_id")
+    differing(readings, values, ["country", "region", "sensor_type", "timestamp"], "sensor_readings",
+              ["int_reading", "float_reading"])
+
+
 def _materialize(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Write rows below the shared checkpoint folder and read them back,
     fixing nondeterministic ids and cutting the lineage."""

@@ -3,8 +3,8 @@
 Updates arrive in roughly ``received_at`` order; some arrive late and some
 batches are sent twice.  The result must equal the batch update over all
 rows: for a new reading key the earliest received row wins, which is only
-known once no earlier row can still arrive.  So the stream works with an
-event-time watermark on ``received_at``:
+known once the input has ended.  So the stream stores what is probably final
+by an event-time watermark on ``received_at``, and amends it in the end:
 
 * Each micro-batch is appended to a received log, partitioned by day of
   arrival and batch id, with dynamic partition overwrite (a replayed batch
@@ -22,8 +22,11 @@ event-time watermark on ``received_at``:
 * A new station takes its coordinates from its earliest row that has any.
   Final rows of a station that is not stored and has no such row yet are
   kept in a waiting table, one folder for each batch, and join the next one.
-* When the input is finished, ``flush`` applies the remaining keys,
-  including rows that arrived later than the allowed lateness.
+* When the input is finished, ``flush`` applies the remaining keys.  Rows may
+  have arrived later than the allowed lateness, so it also amends the readings
+  and stations that the stream added if an earlier row of theirs came after
+  they were stored.  A ledger beside the log tells which rows those are; rows
+  stored by others never change.
 
 Progress is kept in the checkpoint folder, the log and the progress table,
 so a restarted query neither loses nor repeats rows.
@@ -35,7 +38,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaframe.plans.warehouse import apply_station_updates, create_tables
+from climaframe.plans.warehouse import amend_station_updates, apply_station_updates, create_tables
 
 UPDATE_SCHEMA = (
     "batch_id STRING, received_at TIMESTAMP, year INT, country STRING, alpha_3 STRING, region STRING, "
@@ -70,8 +73,9 @@ def apply_final(spark: SparkSession, log_dir: str, progress_dir: str, database:
     log = _read(spark, log_dir)
     if log is None:
         return None
+    ledger = f"{progress_dir}_added"
     if lateness is None:
-        return apply_station_updates(spark, log.drop("epoch", "received_day"), database)
+        return apply_station_updates(spark, log.drop("epoch", "received_day"), database, ledger)
     progress = spark.read.parquet(progress_dir)
     now = _watermark_text(progress, F.col("epoch") <= epoch, lateness)
     before = _watermark_text(progress, F.col("epoch") < epoch, lateness)
@@ -82,7 +86,8 @@ def apply_final(spark: SparkSession, log_dir: str, progress_dir: str, database:
     first_seen = recent.groupBy(*KEY).agg(F.min("received_at").alias("first_seen"))
     final_keys = first_seen.filter(F.col("first_seen") < F.lit(now).cast("timestamp")).select(*KEY)
     rows = recent.join(final_keys, KEY, "left_semi").drop("epoch", "received_day")
-    return apply_station_updates(spark, _placed_rows(rows, f"{progress_dir}_waiting", database, now, epoch), database)
+    placed = _placed_rows(rows, f"{progress_dir}_waiting", database, now, epoch)
+    return apply_station_updates(spark, placed, database, ledger)
 
 
 def _placed_rows(rows: DataFrame, waiting_dir: str, database: str, watermark: str | None, epoch: int) -> DataFrame:
@@ -129,5 +134,13 @@ def start_station_upsert(spark: SparkSession, landing: str, database: str, log_d
 
 
 def flush(spark: SparkSession, log_dir: str, database: str) -> None:
-    """Apply all remaining keys once no more updates can arrive."""
-    apply_final(spark, log_dir, f"{log_dir.rstrip('/')}_progress", database, None)
+    """Apply all remaining keys, and amend added rows whose earliest update came late.
+
+    To be called once the input is complete, or in any pause of the stream
+    while nothing else loads the warehouse; it can be called again.
+    """
+    progress_dir = f"{log_dir.rstrip('/')}_progress"
+    apply_final(spark, log_dir, progress_dir, database, None)
+    log = _read(spark, log_dir)
+    if log is not None:
+        amend_station_updates(spark, log.drop("epoch", "received_day"), database, f"{progress_dir}_added")

@@ -145,6 +145,37 @@ def test_streamed_stations_take_their_earliest_coordinates(spark, out_dir):
     assert values[0] == values[1] and len(values[0]) == 4
 
 
+def test_an_earlier_update_wins_however_late_it_arrives(spark, out_dir):
+    day = dt.datetime
+    before = [_update("x", day(2022, 1, 1), 1999, "Hill", 1.0)]
+    drops = [
+        [_update("a", day(2020, 1, 1), 2000, "New", 1.0, 46.5), _update("a", day(2020, 1, 1), 2001, "New", 2.0, 46.5),
+         _update("a", day(2021, 1, 1), 2002, "New", 3.0, 46.5)],
+        # A year late: for a reading and a station already stored, and for a row of others.
+        [_update("b", day(2019, 1, 1), 2000, "New", 9.0, 47.0), _update("b", day(2019, 1, 1), 1999, "Hill", 9.0, 47.0)],
+    ]
+    streamed, batch = _db("late"), _db("batch")
+    for db in (streamed, batch):
+        warehouse.apply_station_updates(spark, spark.createDataFrame(before, UPDATES), db)
+    for number, rows in enumerate(drops):
+        spark.createDataFrame(rows, UPDATES).coalesce(1).write.parquet(f"{out_dir}/landing/{number}")
+        station_upsert.start_station_upsert(
+            spark, f"{out_dir}/landing/*", streamed, f"{out_dir}/log", f"{out_dir}/progress").awaitTermination()
+        if number == 0:
+            assert warehouse.Warehouse(spark, streamed).table("sensor_readings").count() == 3
+    for _ in range(2):
+        station_upsert.flush(spark, f"{out_dir}/log", streamed)
+    warehouse.apply_station_updates(spark, spark.createDataFrame(sum(drops, []), UPDATES), batch)
+    stored = [warehouse.Warehouse(spark, db) for db in (streamed, batch)]
+    places = [_rows(wh.table("locations"), *LOCATED) for wh in stored]
+    assert places[0] == places[1] == [("Aland", "Hill", "ALD", 1.0, 1.0), ("Aland", "New", "ALD", 47.0, 47.0)]
+    values = [_rows(wh.table("sensor_readings"), "timestamp", "float_reading") for wh in stored]
+    assert values[0] == values[1] == [(dt.date(1999, 1, 1), 1.0), (dt.date(2000, 1, 1), 9.0),
+                                      (dt.date(2001, 1, 1), 2.0), (dt.date(2002, 1, 1), 3.0)]
+    warehouse.drop_tables(spark, streamed)
+    assert warehouse.create_tables(spark, streamed).table("sensor_readings").count() == 0
+
+
 def test_station_csv_keeps_text_and_gaps(spark, out_dir):
     rows = [(2000, "Aland", None, ' "Hill", A ', 1.5, None, "Neuschnee", 3.0), (2001, None, "ALD", "B", None, 2.5,
                                                                              "Neuschnee", None)]
