@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climaframe.llm.components import connected_components, stored
-from climaframe.llm.minhash_signature import band_keys, shingles, signature, word_hash, words_of
+from climaframe.llm.minhash_signature import band_keys, bands_for, shingles, signature, word_hash, words_of
 from climaframe.llm.text_tasks import REMEMBERED_WORDS, add_text_columns
 
 BLOCK_SETS, BLOCK_SHINGLES = 4000, 1_000_000  # about the most that a block holds
@@ -47,7 +47,7 @@ class Sets:
         return shingles(np.array(found, dtype=np.uint64))
 
 
-def sign(docs: DataFrame) -> DataFrame:
+def sign(docs: DataFrame, n_bands: int) -> DataFrame:
     """Every document's ``n_shingles``, ``digest`` of its set, and ``bands``; null for empty sets."""
     added = T.StructType(
         [
@@ -66,7 +66,7 @@ def sign(docs: DataFrame) -> DataFrame:
                 own = sets.of(text)
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                bands.append(band_keys(signature(own)) if len(own) else None)
+                bands.append(band_keys(signature(own, n_bands)) if len(own) else None)
             return [sizes, digests, bands]
 
         return describe
@@ -116,7 +116,7 @@ def find_near_duplicates(docs: DataFrame, hundredths: int = 85) -> DataFrame:
     one document, and rows with one id are one document; the query that drops
     duplicates keeps one row of them.
     """
-    signed = stored(sign(docs), "signatures")
+    signed = stored(sign(docs, bands_for(hundredths)), "signatures")
     classes = (
         signed.where("doc_id IS NOT NULL AND digest IS NOT NULL")
         .groupBy("digest")

@@ -41,8 +41,8 @@ def rules_kept(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return minhash_dedup.drop_near_duplicates(docs)
+    """One document of each group linked by a similarity of 0.8 or more."""
+    return minhash_dedup.drop_near_duplicates(docs, hundredths=80)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
