@@ -62,7 +62,7 @@ def structure(text: str, words: list[str], numbers: np.ndarray) -> np.ndarray:
 
 
 class Features:
-    """Feature numbers and values of texts; remembers the buckets of words."""
+    """Distinct feature numbers of texts and their values; remembers the buckets of words."""
 
     def __init__(self, buckets: int) -> None:
         self.buckets = buckets
@@ -84,7 +84,9 @@ class Features:
         measured = structure(text or "", words, numbers)
         features = np.concatenate([np.arange(STRUCTURE), self.bucket_of[numbers] + STRUCTURE])
         share = np.full(len(words), 1.0 / max(1, len(words)))
-        return features, np.concatenate([measured, share])
+        # One value for each feature, so that no word interacts with itself.
+        distinct, at = np.unique(features, return_inverse=True)
+        return distinct, np.bincount(at, np.concatenate([measured, share]))
 
 
 def learn_quality(
@@ -114,11 +116,7 @@ def learn_quality(
 
         def describe(texts: list) -> list:
             both = [own.of(text) for text in texts]
-            summed = []
-            for features, values in both:  # one value for each feature
-                distinct, at = np.unique(features, return_inverse=True)
-                summed.append((distinct, np.bincount(at, values)))
-            return [[x[0] for x in summed], [x[1] for x in summed]]
+            return [[features for features, _ in both], [values for _, values in both]]
 
         return describe
 
