@@ -62,11 +62,12 @@ def find_near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     given = vectors.select("vec_id", "embedding", "label")
     numbers = F.col("embedding").cast("array<double>")
     whole = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = given.where(
+    comparable = (
         F.col("vec_id").isNotNull()
         & F.col("label").isNotNull()
         & F.coalesce(whole & F.exists(numbers, lambda x: x != 0), F.lit(False))
     )
+    usable = given.where(comparable)
     classes = stored(
         usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
@@ -86,7 +87,7 @@ def find_near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     )
     component = F.coalesce("component", "vec_id")
     found = usable.join(named, ["label", "embedding"], "left").select("vec_id", "links", "component")
-    others = given.join(usable.select("vec_id").distinct(), "vec_id", "left_anti").select(
+    others = given.where(~comparable).select(
         "vec_id", F.lit(0).cast("long").alias("links"), F.lit(None).cast("long").alias("component")
     )
     return found.union(others).select(
