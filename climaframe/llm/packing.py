@@ -1,7 +1,8 @@
 """Documents packed into training sequences of several permitted lengths.
 
-Documents are dealt into shards by a hash of their id; a shard holds a bounded
-number of pieces, so every task is small and more data means more shards.  Inside
+Documents are cut into numbered pieces and dealt into shards by a hash of that
+number, so rows with equal or no ids spread out too.  A shard holds a bounded number
+of pieces, so every task is small and more data means more shards.  Inside
 a shard, the longest pieces are placed first, each into the open sequence that it
 fills best.  If none has room, a new sequence is opened in the permitted length
 that costs least for each token it is likely to hold.  In the end every sequence
@@ -91,14 +92,25 @@ def pack_documents(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> Data
         .where("n_tokens > 0")
         .select("doc_id", "n_tokens", F.explode(starts).alias("start"))
         .select("doc_id", "start", F.least(F.col("n_tokens") - F.col("start"), F.lit(longest)).alias("size"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    pieces = stored(pieces, "pieces")  # counted and then dealt out; texts are tokenized once
+    # Counted and then dealt out: texts are tokenized once, and numbers stay the same if a task runs again.
+    pieces = stored(pieces, "pieces")
     shards = max(1, -(-pieces.count() // SHARD_PIECES))
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
+    # Pandas would turn a column of ids with nulls into floats, which cannot hold every id.
+    sharded = pieces.select(
+        F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"),
+        F.col("doc_id").isNotNull().alias("has_id"),
+        "start",
+        "size",
+        "number",
+        F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"),
+    )
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], kind="stable")
-        parts = list(zip(rows["doc_id"].astype(object).where(rows["doc_id"].notna(), None), rows["start"], rows["size"], strict=True))
+        rows = rows.sort_values("number")
+        ids = rows["doc_id"].astype(object).where(rows["has_id"], None)
+        parts = list(zip(ids, rows["start"], rows["size"], strict=True))
         shard = int(rows["shard"].iloc[0])
         packed = best_fit([int(size) for *_, size in parts], lengths)
         return pd.DataFrame(
