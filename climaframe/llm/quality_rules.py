@@ -54,9 +54,10 @@ def measure(frame: DataFrame, column: str = "text") -> DataFrame:
     """Every row with the counts in ``MEASURES``; a null text counts as empty.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur
-    twice or more in the text.  Windows are compared by hash: each is packed
+    twice or more in the text.  Windows are first compared by hash: each is packed
     with its position into one number, so that equal ones are neighbours after
-    sorting.  Texts of a thousand words keep 54 bits of the hash.
+    sorting.  Long texts leave few bits for the hash, so the windows found are
+    sorted again by their words, which decide.
     """
     text = F.coalesce(F.col(column), F.lit(""))
     own = [c for c in frame.columns if c.lower() not in MEASURES]
@@ -97,8 +98,22 @@ def measure(frame: DataFrame, column: str = "text") -> DataFrame:
     def position(value: Column) -> Column:
         return value - F.call_function("shiftleft", hashed(value), F.col("__width"))
 
-    found = windows.withColumn("__found", F.filter(window, repeated)).withColumn(
-        "__at", F.sort_array(F.transform("__found", position))
+    def spelled(value: Column) -> Column:
+        i = position(value).cast("int")
+        three = F.struct(*[F.get(word, i + k).alias(f"word{k}") for k in range(3)])
+        return F.struct(three.alias("words"), i.alias("at"))
+
+    alike = F.col("__alike")
+
+    def confirmed(value: Column, at: Column) -> Column:
+        return F.coalesce(value["words"] == F.get(alike, at - 1)["words"], F.lit(False)) | F.coalesce(
+            value["words"] == F.get(alike, at + 1)["words"], F.lit(False)
+        )
+
+    found = (
+        windows.withColumn("__found", F.filter(window, repeated))
+        .withColumn("__alike", F.sort_array(F.transform("__found", spelled)))
+        .withColumn("__at", F.sort_array(F.transform(F.filter(alike, confirmed), lambda value: value["at"])))
     )
     at = F.col("__at")
     covered = F.transform(at, lambda p, k: F.least(F.coalesce(F.get(at, k + 1) - p, F.lit(3)), F.lit(3)))
