@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe.llm import (
+    class_model,
     embedding_dedup,
+    filter_audit,
     language_id,
     minhash_dedup,
     packing,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
+    token_alignment,
     toxicity,
     url_filter,
 )
@@ -95,3 +98,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences that hold every token of every document once."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return packing.pack_documents(packing.count_tokens(docs, default_model_path()).drop("text"))
+
+
+def filter_orders_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove in every order, for each source."""
+    failures = filter_audit.find_failures(_table(spark, root, "documents"))
+    return filter_audit.audit_orders(failures, _table(spark, root, "labels"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document, learned from nine tenths of them."""
+    texts = _table(spark, root, "documents").select("doc_id", in_fold("doc_id", 10, 0).alias("held_out"), "text")
+    return class_model.score_texts(texts, training="NOT held_out")
+
+
+def aligned_tokens_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    return token_alignment.align_tokens(_table(spark, root, "documents"), token_alignment.default_tokenizers())

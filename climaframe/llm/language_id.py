@@ -135,10 +135,11 @@ def learn_languages(
     share = F.create_map(
         *[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))]
     )
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    of_row = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    place = F.pmod(of_row, F.lit(1 << 20)) / float(1 << 20)
     words = (
         labelled.where(F.coalesce(place, F.lit(0.0)) < share[F.col("lang")])
-        .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
+        .select("lang", F.explode(F.regexp_extract_all(F.lower(F.make_valid_utf8("text")), F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
         .groupBy("lang", "word")
         .count()
         .persist()

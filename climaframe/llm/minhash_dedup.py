@@ -209,7 +209,7 @@ def _compare(docs: DataFrame, placed: DataFrame, hundredths: int) -> DataFrame:
         first = ids[link_sets([s for s in sets if len(s)], hundredths, rows["known"].to_numpy()[filled])]
         return pd.DataFrame({"a": ids, "b": first})[ids != first]
 
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(placed, "doc_id")
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).where("text IS NOT NULL").join(placed, "doc_id")
     units = texts.select("doc_id", "text", "group", "known", F.explode("units").alias("unit"))
     return units.groupBy("group", "unit").applyInPandas(compare, "a long, b long")
 

@@ -30,13 +30,15 @@ def add_text_columns(
     column: str,
     added: T.StructType,
     prepare: Callable[[], TextFunction],
+    keep_text: bool = True,
 ) -> DataFrame:
     """Every row of ``frame`` with the columns ``added``, computed from ``column``.
 
     ``prepare`` runs once in each task and returns the function of a batch.
     Columns of ``frame`` that have the name of an added one are replaced.
+    Without ``keep_text`` the text itself is left out.  Bytes of a text that are not valid UTF-8 count as replacement characters.
     """
-    names = {field.name.lower() for field in added}
+    names = {field.name.lower() for field in added} | (set() if keep_text else {column.lower()})
     kept = [field for field in frame.schema if field.name.lower() not in names]
     arrow_types = [_arrow_type(field.dataType) for field in added]
 
@@ -53,10 +55,13 @@ def add_text_columns(
                 own + values, names=[f.name for f in kept] + [f.name for f in added]
             )
 
+    given_column = F.col(column)
+    if isinstance(frame.select(column).schema[0].dataType, T.StringType):
+        given_column = F.make_valid_utf8(given_column)
     # The text travels last under a name of its own, so that it may itself be
     # among the kept or the replaced columns.
     given = frame.select(
-        *[F.col(f"`{field.name}`") for field in kept], F.col(column).alias("__text")
+        *[F.col(f"`{field.name}`") for field in kept], given_column.alias("__text")
     )
     return given.mapInArrow(task, T.StructType(kept + list(added)))
 
@@ -71,6 +76,7 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
         T.FloatType(): pa.float32(),
         T.StringType(): pa.string(),
         T.BinaryType(): pa.binary(),
+        T.BooleanType(): pa.bool_(),
     }
     return plain[kind]
 
@@ -113,7 +119,8 @@ def labelled_sample(
     """Texts of at most ``per_class`` labelled documents of each class: (text, label).
 
     Documents with contradicting labels are left out.  The choice follows a
-    hash of the id, so it is the same in every run.
+    hash of the id, so it is the same in every run.  A document that is stored
+    several times gives one row.
     """
     agreed = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
@@ -128,6 +135,5 @@ def labelled_sample(
         for value in (0, 1)
     ]
     # At most 2 * per_class rows of two numbers: bounded, so safe to broadcast.
-    return docs.select("doc_id", "text").join(
-        F.broadcast(chosen[0].union(chosen[1])), "doc_id"
-    )
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id"])

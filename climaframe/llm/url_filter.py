@@ -29,7 +29,7 @@ def path_of(url: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: DataFrame, column: str = "url", default: str = "allow") -> DataFrame:
     """Every row with ``host``, ``path``, ``rule`` and ``verdict``.
 
-    ``rules`` has the columns host, path and verdict (allow or block).  A rule
+    ``rules`` has the columns host (in any case), path and verdict (allow or block).  A rule
     fits its host and all subdomains if the URL's path starts with the rule's.
     The rule with the longest host and path together wins, then the one with the
     longer host, then a block.  URLs that no rule fits have a null rule and the
@@ -39,7 +39,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, column: str = "url", default:
     own = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in added]
     judged = pages.select(*own, host_of(F.col(column)).alias("host"), path_of(F.col(column)).alias("path"))
     known = rules.where(F.col("host").isNotNull()).select(
-        F.col("host").alias("rule_host"),
+        F.translate("host", UPPER, LOWER).alias("rule_host"),
         F.coalesce("path", F.lit("")).alias("rule_path"),
         F.col("verdict").alias("rule_verdict"),
     )
