@@ -49,38 +49,34 @@ def default_tokenizers() -> TokenizerPaths:
     return TokenizerPaths(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), default_model_path())
 
 
-def common_ends(left: list[int], right: list[int]) -> tuple[list[int], list[int]]:
-    """Indexes of equal values in two ascending lists whose last values are equal."""
-    in_left: list[int] = []
-    in_right: list[int] = []
+def common_runs(left: list[int], right: list[int]) -> list[tuple[int, int, int]]:
+    """Where two ascending lists with the same last value are equal: ``(i, j, length)``.
+
+    Every common value is in one run, ``left[i : i + length] == right[j : j + length]``.
+    """
+    runs = []
     i = j = 0
-    count, step = len(left), FIRST_JUMP
+    count = len(left)
     while i < count:
-        if left[i] == right[j]:
-            if left[i : i + step] == right[j : j + step]:
-                # The shift j - i holds for the whole slice: jump it, and try twice as much.
-                end = min(i + step, count)
-                in_left += range(i, end)
-                in_right += range(j, j + end - i)
-                i, j, step = end, j + end - i, 2 * step
-                continue
-            step = FIRST_JUMP if step == FIRST_JUMP else step // 2
-            if step > FIRST_JUMP:
-                continue
-            while left[i] == right[j]:
-                in_left.append(i)
-                in_right.append(j)
-                i += 1
-                j += 1
-                if i == count:
-                    return in_left, in_right
-        # An irregular group: its end gives the next shift.
-        while left[i] != right[j]:
-            if left[i] < right[j]:
+        own, other = left[i], right[j]
+        # An irregular group: its end is the next common value and gives the new shift.
+        while own != other:
+            if own < other:
                 i += 1
+                own = left[i]
             else:
                 j += 1
-    return in_left, in_right
+                other = right[j]
+        first, second, step = i, j, FIRST_JUMP
+        while i < count and left[i : i + step] == right[j : j + step]:
+            i, j, step = i + step, j + step, 2 * step
+        while step > 1 and i < count:
+            step //= 2
+            if left[i : i + step] == right[j : j + step]:
+                i, j = i + step, j + step
+        i = min(i, count)
+        runs.append((first, second, i - first))
+    return runs
 
 
 @dataclass(frozen=True)
@@ -128,7 +124,9 @@ class TokenPairs:
         ends = self.left_sizes[left].cumsum().tolist(), self.right_sizes[right].cumsum().tolist()
         if ends[0][-1] != ends[1][-1]:
             return NOTHING
-        return Alignment(left, right, *map(np.array, common_ends(*ends)))
+        first, second, length = np.array(common_runs(*ends)).T
+        left_ends = np.arange(length.sum()) + np.repeat(first - length.cumsum() + length, length)
+        return Alignment(left, right, left_ends, left_ends + np.repeat(second - first, length))
 
     def links(self, found: Alignment) -> np.ndarray:
         """The tokens that end together, as one number for each pair."""
