@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe.operators import facts as facts_ops
-from climaframe.operators import quality, series, stats
+from climaframe.operators import quality, series, stats, trends
 from climaframe.operators import cells as cells_ops
-from climaframe.plans import analyses, serve, wrangle
+from climaframe.plans import analyses, repair, revisions, serve, stations, wrangle
 from climaframe.session import scratch_dir
 from climaframe.tables import TableSet
 
@@ -190,6 +190,40 @@ def pearson_matrix(spark: SparkSession, root: str) -> DataFrame:
     return stats.pearson_matrix(_values(TableSet(spark, root), sensors=F.col("region").isNotNull()))
 
 
+def climate_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Rise or fall of every series per decade, with its standard error."""
+    return trends.climate_trends(_values(TableSet(spark, root)))
+
+
+def robust_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every series rises or falls, by a test that a few extreme years can't decide."""
+    return trends.robust_trend(_values(TableSet(spark, root)))
+
+
+def longest_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing steps of every series and its longest stretch without a value."""
+    return trends.longest_gaps(_values(TableSet(spark, root)))
+
+
+# Station temperatures ---------------------------------------------------------
+
+def fill_station_gaps(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Missing yearly temperatures, estimated from each station's ``k`` nearest neighbours."""
+    t = TableSet(spark, root)
+    return stations.fill_station_gaps(_station_temperature(t), t.locations, k)
+
+
+def station_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly temperatures corrected for the year in which a station jumped."""
+    return stations.station_breaks(_station_temperature(TableSet(spark, root)))
+
+
+def global_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly temperature anomaly of the globe, with every region weighing by its area."""
+    t = TableSet(spark, root)
+    return stations.global_temperature(_station_temperature(t), t.locations)
+
+
 # Country analyses -----------------------------------------------------------
 
 def temp_co2_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -220,6 +254,11 @@ def monthly_climatology(spark: SparkSession, root: str, first_year: int = 1951,
     return analyses.monthly_climatology(temps, first_year, last_year)
 
 
+def latest_known_value(spark: SparkSession, root: str) -> DataFrame:
+    """Every monthly anomaly with the last CO2 value that was on record by then."""
+    return revisions.latest_known_value(_values(TableSet(spark, root), _of_countries("temperature", "co2")))
+
+
 def co2_total_by_country(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return analyses.co2_totals(_values(t, sensors=_of_countries("co2")), t.sensor_dim())
@@ -269,6 +308,12 @@ def validate_warehouse(spark: SparkSession, root: str, quarantine_dir: str | Non
     return spark.read.parquet(target)
 
 
+def repair_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write a copy of the warehouse that keeps every integrity rule; what became of each row."""
+    t = TableSet(spark, root)
+    return repair.repair_warehouse(t.locations, t.sensors, t.readings, target or output_root(spark, "repaired"))
+
+
 # Landed files -----------------------------------------------------------------
 
 def scan_trend_text(spark: SparkSession, root: str) -> DataFrame:
@@ -294,6 +339,15 @@ def wrangle_country_temp(spark: SparkSession, root: str, out_dir: str | None = N
     return spark.read.parquet(f"{target}/temperature")
 
 
+def source_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Country values that the landed files add to the warehouse, change or no longer hold."""
+    t = TableSet(spark, root)
+    temperature = wrangle.wrangle_country_temp(t["trend_lines"], t["country_catalog"])
+    co2 = wrangle.wrangle_country_co2(t["co2_lines"], t["country_aliases"], t["country_catalog"])
+    return revisions.source_revisions(
+        revisions.source_rows(temperature, co2), _values(t, _of_countries("temperature", "co2")))
+
+
 def scan_framed_csv(spark: SparkSession, root: str) -> DataFrame:
     from climaframe.sources.lines import framed_csv_cells
     return framed_csv_cells(TableSet(spark, root)["co2_lines"])
