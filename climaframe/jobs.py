@@ -18,6 +18,7 @@ from climaframe.operators import quality, series, stats, trends
 from climaframe.operators import cells as cells_ops
 from climaframe.plans import analyses, repair, revisions, serve, stations, wrangle
 from climaframe.session import scratch_dir
+from climaframe.sources.connectors import read_csv
 from climaframe.tables import TableSet
 
 OUTPUT_CONF = "spark.climaframe.output.dir"
@@ -106,9 +107,8 @@ def export_datasets(spark: SparkSession, root: str, out_dir: str | None = None)
     t = TableSet(spark, root)
     target = out_dir or output_root(spark, "export_datasets")
     serve.export_datasets(_facts(t), target)
-    return spark.read.option("header", True).schema(
-        "date DATE, country STRING, region STRING, alpha_3 STRING, value DOUBLE, dataset STRING"
-    ).csv(target).select("dataset", "date", "country", "region", "alpha_3", "value")
+    columns = "date DATE, country STRING, region STRING, alpha_3 STRING, value DOUBLE, dataset STRING"
+    return read_csv(spark, target, columns).select("dataset", "date", "country", "region", "alpha_3", "value")
 
 
 # Series statistics --------------------------------------------------------
@@ -414,8 +414,7 @@ def stage_datasets(spark: SparkSession, root: str, out_dir: str | None = None) -
     t = TableSet(spark, root)
     target = out_dir or output_root(spark, "staged")
     wrangle.write_staged(staged_sources(t), target)
-    return spark.read.option("header", True).schema(
-        "date DATE, country STRING, region STRING, value DOUBLE, dataset STRING").csv(target).select(
+    return read_csv(spark, target, "date DATE, country STRING, region STRING, value DOUBLE, dataset STRING").select(
         "dataset", "date", "country", "region", "value")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaframe.operators.facts import FACTS_SQL, SERIES_SQL
+from climaframe.sources.connectors import write_csv
 
 STATION_TYPES = ["new_snow", "precipitation", "sunshine", "temperature"]
 COUNTRY_TYPES = ["temperature", "co2"]
@@ -180,10 +181,7 @@ def export_datasets(facts: DataFrame, out_dir: str) -> DataFrame:
     pass over the facts; earlier output is replaced.  Returns the served rows.
     """
     rows = served_rows(facts)
-    (rows.write.mode("overwrite").partitionBy("dataset")
-     .option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(out_dir))
+    write_csv(rows, out_dir, partition_by="dataset")
     return rows
 
 

@@ -45,14 +45,24 @@ def append_jdbc(rows: DataFrame, url: str, table: str, batch_size: int = 10000,
     writer.save()
 
 
+# Texts come back as they were: with outer spaces, quotes and line ends, and empty
+# ones apart from nulls, which are blank fields.
+_CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NEVER = "\x00"  # what the reader takes for null besides blank fields
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A headed CSV folder with an explicit schema (no inference pass)."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.options(**_CSV_TEXT, multiLine=True, nullValue=_NEVER).schema(schema).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Headed CSV without an index column, replacing earlier output."""
-    writer = rows.write.mode("overwrite").option("header", True)
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int = 5_000_000) -> None:
+    """Headed CSV without an index column, replacing earlier output.
+
+    A text may hold line ends, so a file is read by one task; large results are cut
+    into files of ``rows_per_file`` rows.
+    """
+    writer = rows.write.mode("overwrite").options(**_CSV_TEXT, maxRecordsPerFile=rows_per_file)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)

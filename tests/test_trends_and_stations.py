@@ -167,3 +167,12 @@ def test_revisions_of_small_tables(spark):
         "datediff(date, DATE'2000-01-01') AS day", "status", "source_value", "stored_value").collect()
     assert sorted(map(tuple, found)) == [
         (3, "changed", None, 1.0), (4, "changed", 2.0, None), (5, "new", 3.0, None), (6, "gone", None, 7.0)]
+
+
+def test_constant_sides_have_no_correlation(spark):
+    from climaframe.operators.stats import pearson
+
+    rows = [(1, 0.1 + (year % 3) * 1e-17, float(year)) for year in range(9)]
+    rows += [(2, sum([0.1] * n) / n, float(n)) for n in range(1, 12)] + [(3, float(n), 2.0 * n) for n in range(-3, 4)]
+    found = dict(map(tuple, spark.createDataFrame(rows, "k long, a double, b double").groupBy("k").agg(pearson("a", "b")).collect()))
+    assert found[1] is None and found[2] is None and math.isclose(found[3], 1.0)
