@@ -80,7 +80,9 @@ def find_copies(texts: DataFrame, keys: DataFrame) -> DataFrame:
     shared = shared.where("first < last").select("key")
     candidates = stored(texts.select("doc_id", "key", "text").join(shared, "key", "left_semi"), "candidates")
     earliest = candidates.groupBy("key", "text").agg(F.min("doc_id").alias("smaller"))
-    earliest = earliest.withColumnsRenamed({"key": "_key", "text": "_text"})
+    # Read from storage, the join no longer shares the aggregate's partitions, so the
+    # copies of one text can be spread over several tasks.
+    earliest = stored(earliest, "earliest").withColumnsRenamed({"key": "_key", "text": "_text"})
     same = (F.col("key") == F.col("_key")) & (F.col("text") == F.col("_text"))
     return candidates.join(earliest, same & (F.col("smaller") < F.col("doc_id")), "left_semi")
 
