@@ -77,7 +77,9 @@ def find_copies(texts: DataFrame, keys: DataFrame) -> DataFrame:
     ``keys`` holds ``doc_id`` and ``key``, the hash of the text, of the same rows.
     """
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = shared.where("first < last").select("key")
+    # Stored, so that the planner knows how few they are and sends them to the texts
+    # while they are small, instead of shuffling every text.
+    shared = stored(shared.where("first < last").select("key"), "shared")
     candidates = stored(texts.select("doc_id", "key", "text").join(shared, "key", "left_semi"), "candidates")
     earliest = candidates.groupBy("key", "text").agg(F.min("doc_id").alias("smaller"))
     # Read from storage, the join no longer shares the aggregate's partitions, so the
