@@ -224,6 +224,11 @@ def global_temperature(spark: SparkSession, root: str) -> DataFrame:
     return stations.global_temperature(_station_temperature(t), t.locations)
 
 
+def similar_climates(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Stations in ``k`` groups whose temperatures rise and fall together."""
+    return stations.similar_climates(_station_temperature(TableSet(spark, root)), k)
+
+
 # Country analyses -----------------------------------------------------------
 
 def temp_co2_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -339,13 +344,16 @@ def wrangle_country_temp(spark: SparkSession, root: str, out_dir: str | None = N
     return spark.read.parquet(f"{target}/temperature")
 
 
+def _landed_country_rows(t: TableSet) -> DataFrame:
+    temperature = wrangle.wrangle_country_temp(t["trend_lines"], t["country_catalog"])
+    co2 = wrangle.wrangle_country_co2(t["co2_lines"], t["country_aliases"], t["country_catalog"])
+    return revisions.source_rows(temperature, co2)
+
+
 def source_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Country values that the landed files add to the warehouse, change or no longer hold."""
     t = TableSet(spark, root)
-    temperature = wrangle.wrangle_country_temp(t["trend_lines"], t["country_catalog"])
-    co2 = wrangle.wrangle_country_co2(t["co2_lines"], t["country_aliases"], t["country_catalog"])
-    return revisions.source_revisions(
-        revisions.source_rows(temperature, co2), _values(t, _of_countries("temperature", "co2")))
+    return revisions.source_revisions(_landed_country_rows(t), _values(t, _of_countries("temperature", "co2")))
 
 
 def scan_framed_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -396,6 +404,13 @@ def wrangle_station_sheets(spark: SparkSession, root: str, out_dir: str | None =
         "year", "country", "alpha_3", "region", "latitude", "longitude", "metric", "value")
 
 
+def match_station_labels(spark: SparkSession, root: str, max_distance: int = 3) -> DataFrame:
+    """Lookup entries proposed for workbook stations that the lookup lacks."""
+    t = TableSet(spark, root)
+    return wrangle.match_station_labels(
+        t["workbook_cells"], t["station_lookup"], t["country_catalog"], t.locations, max_distance)
+
+
 def strip_footnotes(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return wrangle.footnote_labels(t["station_lookup"], t["workbook_cells"])
@@ -455,6 +470,12 @@ def update_from_station_csv(spark: SparkSession, root: str, database: str,
     return warehouse.apply_station_updates(spark, rows, database)
 
 
+def refresh_country_series(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """Bring the country series of ``database`` up to date with the landed files."""
+    t = TableSet(spark, root)
+    return revisions.refresh_country_series(_landed_country_rows(t), t["country_catalog"], database)
+
+
 def sql_query(spark: SparkSession, root: str, query: str | None = None, args: dict | None = None) -> DataFrame:
     """Caller SQL over the three warehouse tables; by default the number of
     readings and readings with a value per country and sensor type."""

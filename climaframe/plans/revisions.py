@@ -1,4 +1,4 @@
-"""What newly landed files change in the stored country series."""
+"""What newly landed files change in the stored country series, and storing it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaframe.functions.scalars import round_half_even
-from climaframe.operators.facts import SERIES_SQL
+from climaframe.operators.facts import SERIES_SQL, sensor_dimension, series_values
+from climaframe.plans.warehouse import Warehouse, check_before_write, create_tables, with_ids
 from climaframe.plans.wrangle import WRANGLE_COUNTRY_CO2_SQL, WRANGLE_COUNTRY_TEMP_SQL
 
 DECIMALS = {"temperature": 3, "co2": 5}
@@ -48,6 +49,73 @@ def source_revisions(source: DataFrame, stored: DataFrame) -> DataFrame:
     return revised.where("status IS NOT NULL").join(delivered, ["country", "metric"], "left_semi")
 
 
+def _country_values(wh: Warehouse) -> DataFrame:
+    """Stored temperature and CO2 readings of countries as series rows."""
+    chosen = sensor_dimension(wh.table("sensors"), wh.table("locations")).where(
+        F.col("region").isNull() & F.col("sensor_type").isin(*DECIMALS))
+    return series_values(wh.table("sensor_readings"), chosen, prefilter=True)
+
+
+def _add_country_sensors(wh: Warehouse, wanted: DataFrame, catalog: DataFrame) -> None:
+    """Create the country locations, then the sensors, that ``(country, sensor_type)`` of ``wanted`` lack."""
+    codes = catalog.groupBy(F.col("db_name").alias("country")).agg(F.min_by("alpha3", "entry_pos").alias("alpha_3"))
+    held = wh.table("locations").where("region IS NULL")
+    unplaced = wanted.select("country").distinct().join(held, "country", "left_anti").join(codes, "country", "left")
+    nowhere = {column: F.lit(None).cast(kind) for column, kind in
+               [("region", "string"), ("latitude", "double"), ("longitude", "double")]}
+    places = with_ids(unplaced.withColumns(nowhere), "location_id", wh.max_id("locations")).checkpoint()
+    check_before_write(locations=places)
+    wh.append("locations", places)
+    homes = wh.table("locations").where("region IS NULL").groupBy("country").agg(F.min("location_id").alias("location_id"))
+    lacking = wanted.join(_country_sensors(wh), ["country", "sensor_type"], "left_anti").join(homes, "country")
+    sensors = with_ids(lacking.select("location_id", "sensor_type"), "sensor_id", wh.max_id("sensors")).checkpoint()
+    check_before_write(sensors=sensors, parent_locations=wh.table("locations"))
+    wh.append("sensors", sensors)
+
+
+def _country_sensors(wh: Warehouse) -> DataFrame:
+    """The sensor that takes new readings of each country and type."""
+    return sensor_dimension(wh.table("sensors"), wh.table("locations")).where("region IS NULL").groupBy(
+        "country", "sensor_type").agg(F.min("sensor_id").alias("sensor_id"))
+
+
+def refresh_country_series(source: DataFrame, catalog: DataFrame, database: str) -> DataFrame:
+    """Bring the stored country series up to date with ``source`` (see ``source_rows``).
+
+    New values are added, with the locations and sensors they need; changed ones, nulls
+    too, replace the value of the stored reading that counts.  All other readings stay,
+    also those the source no longer holds.  Replaced values are first appended to the
+    table ``replaced_readings``; a refresh that is stopped right after that notes them
+    again when it is repeated.  A finished refresh changes nothing when repeated.
+    Returns the whole series, each row ``new``, ``changed`` or ``kept``.
+    """
+    wh = create_tables(source.sparkSession, database)
+    before = _country_values(wh)
+    revised = source_revisions(source, before).where("status <> 'gone'").checkpoint()
+
+    counting = before.groupBy("country", F.col("sensor_type").alias("metric"), "date").agg(
+        F.min("sensor_reading_id").alias("sensor_reading_id"), F.min_by("float_reading", "sensor_reading_id").alias("replaced"))
+    changes = counting.join(revised.where("status = 'changed'"), ["country", "metric", "date"]).select(
+        "sensor_reading_id", "country", "metric", "date", "replaced", F.col("source_value").alias("float_reading")).checkpoint()
+    if not changes.isEmpty():
+        changes.withColumn("replaced_at", F.current_timestamp()).write.mode("append").saveAsTable(wh.name("replaced_readings"))
+        wh.amend("sensor_readings", changes.select("sensor_reading_id", "float_reading"))
+
+    new = revised.where("status = 'new'").withColumnRenamed("metric", "sensor_type")
+    _add_country_sensors(wh, new.select("country", "sensor_type").distinct(), catalog)
+    readings = new.join(_country_sensors(wh), ["country", "sensor_type"]).select(
+        "sensor_id", F.col("date").alias("timestamp"), F.col("source_value").alias("float_reading"),
+        F.lit(None).cast("int").alias("int_reading"), F.lit(None).cast("boolean").alias("bool_reading"))
+    readings = with_ids(readings, "sensor_reading_id", wh.max_id("sensor_readings")).checkpoint()
+    check_before_write(readings=readings, parent_sensors=wh.table("sensors"))
+    wh.append("sensor_readings", readings)
+
+    after = _country_values(wh).groupBy("country", F.col("sensor_type").alias("metric"), "date").agg(
+        F.min_by("float_reading", "sensor_reading_id").alias("value"))
+    return after.join(revised.select("country", "metric", "date", "status"), ["country", "metric", "date"], "left").select(
+        "country", "metric", "date", "value", F.coalesce("status", F.lit("kept")).alias("status"))
+
+
 def latest_known_value(values: DataFrame) -> DataFrame:
     """Every monthly anomaly of a country with the last CO2 value on record by then.
 
@@ -87,6 +155,16 @@ WHERE (src.country IS NULL OR st.country IS NULL OR src.v IS DISTINCT FROM st.v)
   AND (coalesce(src.country, st.country), coalesce(src.metric, st.metric)) IN (SELECT (country, metric) FROM src)
 """
 
+REFRESH_COUNTRY_SERIES_SQL = f"""
+WITH revised AS (SELECT * FROM ({SOURCE_REVISIONS_SQL}) WHERE status <> 'gone'),
+stored AS (SELECT country, sensor_type AS metric, date, float_reading AS value FROM ({SERIES_SQL})
+           WHERE level = 'country' AND sensor_type IN ('temperature', 'co2')
+           QUALIFY row_number() OVER (PARTITION BY country, sensor_type, date ORDER BY sensor_reading_id) = 1)
+SELECT country, metric, date, CASE WHEN status IS NULL THEN value ELSE source_value END AS value,
+       coalesce(status, 'kept') AS status
+FROM stored FULL JOIN revised USING (country, metric, date)
+"""
+
 LATEST_KNOWN_VALUE_SQL = f"""
 WITH s AS (SELECT * FROM ({SERIES_SQL}) WHERE level = 'country'),
 c AS (SELECT country, date, float_reading AS co2 FROM s WHERE sensor_type = 'co2' AND float_reading IS NOT NULL

@@ -117,6 +117,56 @@ def global_temperature(values: DataFrame, locations: DataFrame, first_year: int
         F.sum("stations").alias("stations"))
 
 
+def _nearest_centres(anomalies: DataFrame, centres: list[dict[int, float]]) -> DataFrame:
+    """Station years with the ``nearest`` centre of their station: its ``distance`` and number, ``cluster``.
+
+    ``centres`` hold an anomaly for each year; the calendar bounds their size.
+    """
+    years = sorted({year for centre in centres for year in centre})
+    table = anomalies.sparkSession.createDataFrame(
+        [(year, [centre.get(year) for centre in centres]) for year in years], "year int, centres array<double>")
+    station = Window.partitionBy("location_id")
+    choices = [F.lit(None).cast("struct<distance:double,cluster:int>")]
+    for at in range(len(centres)):
+        distance = F.avg(F.pow(F.col("anomaly") - F.col("centres")[at], F.lit(2))).over(station)
+        choices.append(F.when(distance.isNotNull(), F.struct(distance.alias("distance"), F.lit(at + 1).alias("cluster"))))
+    return anomalies.join(F.broadcast(table), "year", "left").select(
+        "location_id", "year", "anomaly", F.array_min(F.array(*choices)).alias("nearest"))
+
+
+def similar_climates(values: DataFrame, k: int = 8, rounds: int = 20) -> DataFrame:
+    """Stations grouped by how their temperatures rise and fall, despite gaps in their records.
+
+    A station's distance from a centre is the mean squared difference of their
+    anomalies over the years both have.  The first centres are the ``k`` stations with
+    most years.  In each round every station joins its nearest centre, then each
+    centre becomes the mean of its members, year by year; one without members stays.
+    Ties go to the smaller id and number.  A station that shares no year with any
+    centre has no cluster.
+    """
+    anomalies = station_anomalies(station_years(values)).select("location_id", "year", "anomaly").repartition(
+        "location_id").checkpoint()
+    longest = [row["location_id"] for row in anomalies.groupBy("location_id").count().orderBy(
+        F.desc("count"), "location_id").limit(k).collect()]
+    centres: list[dict[int, float]] = [{} for _ in longest]
+    for row in anomalies.where(F.col("location_id").isin(longest)).collect():
+        centres[longest.index(row["location_id"])][row["year"]] = row["anomaly"]
+    for _ in range(rounds - 1):
+        means = _nearest_centres(anomalies, centres).where("nearest IS NOT NULL").groupBy("nearest.cluster", "year").agg(
+            F.avg("anomaly").alias("mean")).collect()
+        moved: list[dict[int, float]] = [{} for _ in centres]
+        for row in means:
+            moved[row["cluster"] - 1][row["year"]] = row["mean"]
+        moved = [new or old for new, old in zip(moved, centres)]
+        # Centres stay in place, but for rounding, once no station changes its own.
+        if all(new.keys() == old.keys() and all(abs(new[year] - old[year]) < 1e-12 for year in new)
+               for new, old in zip(moved, centres)):
+            break
+        centres = moved
+    return _nearest_centres(anomalies, centres).groupBy("location_id").agg(F.first("nearest").alias("n")).select(
+        "location_id", "n.cluster", "n.distance")
+
+
 # DuckDB statements of the same results, used as tests of the plans above.
 _YEARS_SQL = f"""
 years AS (SELECT location_id, any_value(country) AS country, year, avg(float_reading) AS value FROM ({SERIES_SQL})
