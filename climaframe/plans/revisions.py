@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from climaframe.functions.scalars import round_half_even
 from climaframe.operators.facts import SERIES_SQL, sensor_dimension, series_values
-from climaframe.plans.warehouse import Warehouse, check_before_write, create_tables, with_ids
+from climaframe.plans.warehouse import Warehouse, check_before_write, create_tables
 from climaframe.plans.wrangle import WRANGLE_COUNTRY_CO2_SQL, WRANGLE_COUNTRY_TEMP_SQL
 
 DECIMALS = {"temperature": 3, "co2": 5}
@@ -63,14 +63,14 @@ def _add_country_sensors(wh: Warehouse, wanted: DataFrame, catalog: DataFrame) -
     unplaced = wanted.select("country").distinct().join(held, "country", "left_anti").join(codes, "country", "left")
     nowhere = {column: F.lit(None).cast(kind) for column, kind in
                [("region", "string"), ("latitude", "double"), ("longitude", "double")]}
-    places = with_ids(unplaced.withColumns(nowhere), "location_id", wh.max_id("locations")).checkpoint()
+    places = wh.number("locations", unplaced.withColumns(nowhere))
     check_before_write(locations=places)
-    wh.append("locations", places)
+    wh.append("locations", places, numbered=True)
     homes = wh.table("locations").where("region IS NULL").groupBy("country").agg(F.min("location_id").alias("location_id"))
     lacking = wanted.join(_country_sensors(wh), ["country", "sensor_type"], "left_anti").join(homes, "country")
-    sensors = with_ids(lacking.select("location_id", "sensor_type"), "sensor_id", wh.max_id("sensors")).checkpoint()
+    sensors = wh.number("sensors", lacking.select("location_id", "sensor_type"))
     check_before_write(sensors=sensors, parent_locations=wh.table("locations"))
-    wh.append("sensors", sensors)
+    wh.append("sensors", sensors, numbered=True)
 
 
 def _country_sensors(wh: Warehouse) -> DataFrame:
@@ -99,16 +99,16 @@ def refresh_country_series(source: DataFrame, catalog: DataFrame, database: str)
         "sensor_reading_id", "country", "metric", "date", "replaced", F.col("source_value").alias("float_reading")).checkpoint()
     if not changes.isEmpty():
         changes.withColumn("replaced_at", F.current_timestamp()).write.mode("append").saveAsTable(wh.name("replaced_readings"))
-        wh.amend("sensor_readings", changes.select("sensor_reading_id", "float_reading"))
+        wh.amend("sensor_readings", changes.select("sensor_reading_id", F.col("date").alias("timestamp"), "float_reading"))
 
     new = revised.where("status = 'new'").withColumnRenamed("metric", "sensor_type")
     _add_country_sensors(wh, new.select("country", "sensor_type").distinct(), catalog)
     readings = new.join(_country_sensors(wh), ["country", "sensor_type"]).select(
         "sensor_id", F.col("date").alias("timestamp"), F.col("source_value").alias("float_reading"),
         F.lit(None).cast("int").alias("int_reading"), F.lit(None).cast("boolean").alias("bool_reading"))
-    readings = with_ids(readings, "sensor_reading_id", wh.max_id("sensor_readings")).checkpoint()
+    readings = wh.number("sensor_readings", readings)
     check_before_write(readings=readings, parent_sensors=wh.table("sensors"))
-    wh.append("sensor_readings", readings)
+    wh.append("sensor_readings", readings, numbered=True)
 
     after = _country_values(wh).groupBy("country", F.col("sensor_type").alias("metric"), "date").agg(
         F.min_by("float_reading", "sensor_reading_id").alias("value"))

@@ -8,6 +8,9 @@ maximum, which needs no single-task numbering.  Each parent table is
 written and read back before its children are built, so ids that children
 refer to are fixed on storage and never recomputed.
 
+Readings are stored in one partition for each year, so that an update reads and
+an amendment rewrites only the years it concerns.
+
 Updates insert only natural keys that are not stored yet (anti-joins on
 the keys), so a repeated run adds nothing and stored rows never change.
 Only rows that a stream of updates added itself are amended, when an earlier
@@ -20,6 +23,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +42,9 @@ DATASET_TYPES = {
 }
 INT_TYPES = {sensor_type for _, sensor_type, column in STATION_METRICS if column == "int_reading"}
 NAME_LIMIT = 60
+# Partition of a stored reading; readings without a date share partition 0.
+YEAR = "coalesce(year(timestamp), 0)"
+LARGEST_ID = "climaframe.largest_id"
 
 
 @dataclass
@@ -59,16 +66,26 @@ class Warehouse:
         The file listing is refreshed first: another session (a streaming
         query's, for one) may have appended since this session last read it.
         """
+        return self._open(table).select(*WAREHOUSE[table].fieldNames())
+
+    def _open(self, table: str) -> DataFrame:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def readings_of(self, dates: DataFrame) -> DataFrame:
+        """Stored readings of every year in the ``timestamp`` column of ``dates``; no other year's files are read."""
+        return self._open("sensor_readings").where(F.col("year").isin(_years(dates))).select(
+            *WAREHOUSE["sensor_readings"].fieldNames())
+
     def create(self, location: str | None = None) -> None:
         """Create the database and the three tables if absent, parents first."""
         where = f" LOCATION '{location}'" if location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         for table in reversed(DROP_ORDER):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE[table].fields)
-            statement = f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet"
+            by_year = table == "sensor_readings"
+            statement = (f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}{', year INT' if by_year else ''}) "
+                         f"USING parquet{' PARTITIONED BY (year)' if by_year else ''}")
             try:
                 self.spark.sql(statement)
             except SparkRuntimeException as error:
@@ -77,9 +94,16 @@ class Warehouse:
                 # A table that was amended and then dropped left its first folder.
                 self.spark.sql(f"{statement} LOCATION '{self._new_folder(table)}'")
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE[table].fields]).write.insertInto(
-            self.name(table))
+    def append(self, table: str, rows: DataFrame, numbered: bool = False) -> None:
+        """Add rows.  Only rows that ``number`` gave their ids are ``numbered``."""
+        if not numbered:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} UNSET TBLPROPERTIES IF EXISTS ('{LARGEST_ID}')")
+        self._laid_out(table, rows).write.insertInto(self.name(table))
+
+    def _laid_out(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows with the columns of the stored table; readings of one year lie in few, evenly sized files."""
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE[table].fields])
+        return typed.withColumn("year", F.expr(YEAR)).hint("rebalance", "year") if table == "sensor_readings" else typed
 
     def _new_folder(self, table: str) -> str:
         root = self.spark.catalog.getDatabase(self.database).locationUri
@@ -88,23 +112,57 @@ class Warehouse:
     def amend(self, table: str, changes: DataFrame) -> None:
         """Give stored rows the values in ``changes``: the table's id and some of its columns.
 
-        All rows are written to a new folder and the table is pointed there in
-        one step, so readers see either state and no stored file is touched.
-        Rows that others append meanwhile would be left behind.
+        Changes to readings also hold their ``timestamp``, and only the years they fall
+        in are written anew.  The rows go to a new folder, to which the table or each
+        year's partition is then pointed, so no stored file is touched.  Rows that others
+        append meanwhile are carried over at the end; only an append that is still
+        running when this returns would be left behind.
         """
         key, new = ID_COLUMNS[table], [c for c in changes.columns if c != ID_COLUMNS[table]]
+        by_year = table == "sensor_readings"
+        years = _years(changes) if by_year else []
+        stored = self._open(table).where(F.col("year").isin(years)) if by_year else self._open(table)
+        files = _files(stored)
+        rows = self.spark.read.schema(WAREHOUSE[table]).parquet(*files)
         changed = changes.dropDuplicates([key]).select(key, F.struct(*new).alias("_new"))
-        rows = self.table(table).join(changed, key, "left")
-        columns = [F.when(F.col("_new").isNotNull(), F.col(f"_new.{f.name}")).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
+        columns = [F.when(F.col("_new").isNotNull(), F.col(f"_new.{f.name}")).otherwise(F.col(f.name)).alias(f.name)
                    if f.name in new else F.col(f.name) for f in WAREHOUSE[table].fields]
         folder = self._new_folder(table)
-        rows.select(*columns).write.parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        amended = self._laid_out(table, rows.join(changed, key, "left").select(*columns))
+        amended.write.partitionBy(*["year"] * by_year).parquet(folder)
+        for year in years:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION (year={year}) SET LOCATION '{folder}/year={year}'")
+        if not by_year:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        left = self.spark.read.schema(WAREHOUSE[table]).parquet(*{file.rpartition("/")[0] for file in files})
+        late = sorted(set(_files(left)) - set(files))
+        if late:
+            self.append(table, self.spark.read.schema(WAREHOUSE[table]).parquet(*late))
 
     def max_id(self, table: str) -> int:
-        """The largest stored id of a table (0 when empty): one aggregate row."""
+        """The largest id given so far (0 when there is none), noted with the table or else looked up in it."""
+        noted = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").where(F.col("key") == LARGEST_ID).first()
+        if noted:
+            return int(noted["value"])
         return int(self.table(table).agg(F.coalesce(F.max(ID_COLUMNS[table]), F.lit(0))).first()[0])
 
+    def number(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows with new ids, fixed on storage.  The ids are taken from now on, even if the rows are never appended."""
+        key, before = ID_COLUMNS[table], self.max_id(table)
+        numbered = with_ids(rows, key, before).checkpoint()
+        largest = numbered.agg(F.coalesce(F.max(key), F.lit(before))).first()[0]
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{LARGEST_ID}'='{largest}')")
+        return numbered
+
+
+def _years(dates: DataFrame) -> list[int]:
+    """The partitions of the dates in column ``timestamp``; the calendar bounds their number."""
+    return [row["year"] for row in dates.selectExpr(f"{YEAR} AS year").distinct().collect()]
+
+
+def _files(stored: DataFrame) -> list[str]:
+    return [unquote(row["file_path"]) for row in stored.select("_metadata.file_path").distinct().collect()]
+
 
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
     wh = Warehouse(spark, database)
@@ -182,8 +240,8 @@ def _too_long():
         F.coalesce(F.char_length("country"), F.lit(0)) > NAME_LIMIT)
 
 
-def _stored_readings_view(wh: Warehouse, new_reading_ids: DataFrame) -> DataFrame:
-    readings = wh.table("sensor_readings").join(new_reading_ids, "sensor_reading_id", "left_semi")
+def _stored_readings_view(wh: Warehouse, stored: DataFrame, added: DataFrame) -> DataFrame:
+    readings = stored.join(added.select("sensor_reading_id"), "sensor_reading_id", "left_semi")
     return readings.join(wh.table("sensors"), "sensor_id").join(wh.table("locations"), "location_id").select(
         "country", "region", "sensor_type", "timestamp", "int_reading", "float_reading")
 
@@ -250,7 +308,7 @@ def initial_load(spark: SparkSession, staged: DataFrame, catalog: DataFrame, dat
     wh.append("locations", good_locations)
     wh.append("sensors", good_sensors)
     wh.append("sensor_readings", good_readings)
-    return _stored_readings_view(wh, good_readings.select("sensor_reading_id"))
+    return _stored_readings_view(wh, wh.table("sensor_readings"), good_readings)
 
 
 def check_before_write(locations: DataFrame | None = None, sensors: DataFrame | None = None,
@@ -336,11 +394,11 @@ def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str
         & station_attrs["region"].eqNullSafe(stored_locations["region"]), "left_anti").select(
         F.col("a.latitude").alias("latitude"), F.col("a.longitude").alias("longitude"),
         "region", "country", F.col("a.alpha_3").alias("alpha_3"))
-    new_locations = _materialize(spark, with_ids(new_places, "location_id", wh.max_id("locations")))
+    new_locations = wh.number("locations", new_places)
     check_before_write(locations=new_locations)
     if ledger:
         new_locations.select("location_id").write.mode("append").parquet(f"{ledger}/locations")
-    wh.append("locations", new_locations)
+    wh.append("locations", new_locations, numbered=True)
 
     all_locations = wh.table("locations").groupBy("country", "region").agg(
         F.min("location_id").alias("location_id"))
@@ -351,9 +409,9 @@ def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str
         F.min("sensor_id").alias("sensor_id"))
     needed = keyed.select("location_id", "sensor_type").distinct().join(
         stored_sensors, ["location_id", "sensor_type"], "left_anti")
-    new_sensors = _materialize(spark, with_ids(needed, "sensor_id", wh.max_id("sensors")))
+    new_sensors = wh.number("sensors", needed)
     check_before_write(sensors=new_sensors, parent_locations=wh.table("locations"))
-    wh.append("sensors", new_sensors)
+    wh.append("sensors", new_sensors, numbered=True)
 
     all_sensors = wh.table("sensors").groupBy("location_id", "sensor_type").agg(
         F.min("sensor_id").alias("sensor_id"))
@@ -369,18 +427,19 @@ def apply_station_updates(spark: SparkSession, updates: DataFrame, database: str
         F.col("_kept").alias("location_id"), "sensor_type", F.col("sensor_id").alias("holder")).distinct()
     held = proposed.select("location_id", "sensor_type", "sensor_id", "timestamp").join(
         namesakes, ["location_id", "sensor_type"])
-    stored = wh.table("sensor_readings").select(F.col("sensor_id").alias("holder"), "timestamp")
+    dates = updates.select(year_to_date(F.col("year")).alias("timestamp"))
+    stored = wh.readings_of(dates).select(F.col("sensor_id").alias("holder"), "timestamp")
     stored = stored.join(held.select("holder", "timestamp"), ["holder", "timestamp"], "left_semi")
     blocked = held.join(stored, ["holder", "timestamp"], "left_semi").select("sensor_id", "timestamp")
     candidates = proposed.join(blocked, ["sensor_id", "timestamp"], "left_anti")
     new_readings = candidates.select(
         "sensor_id", "timestamp", *route_value(F.col("sensor_type"), F.col("value"), F.lit(None).cast("int")))
-    new_readings = _materialize(spark, with_ids(new_readings, "sensor_reading_id", wh.max_id("sensor_readings")))
+    new_readings = wh.number("sensor_readings", new_readings)
     check_before_write(readings=new_readings, parent_sensors=wh.table("sensors"))
     if ledger:
         new_readings.select("sensor_reading_id").write.mode("append").parquet(f"{ledger}/sensor_readings")
-    wh.append("sensor_readings", new_readings)
-    return _stored_readings_view(wh, new_readings.select("sensor_reading_id"))
+    wh.append("sensor_readings", new_readings, numbered=True)
+    return _stored_readings_view(wh, wh.readings_of(new_readings), new_readings)
 
 
 def amend_station_updates(spark: SparkSession, updates: DataFrame, database: str, ledger: str) -> None:
@@ -398,8 +457,9 @@ def amend_station_updates(spark: SparkSession, updates: DataFrame, database: str
         new = right.withColumnsRenamed({c: f"_{c}" for c in [*keys, *columns]})
         same_key = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
-        changes = _materialize(spark, stored.join(noted, ID_COLUMNS[table], "left_semi").join(new, same_key).where(
-            ~same).select(ID_COLUMNS[table], *[F.col(f"_{c}").alias(c) for c in columns]))
+        kept = ["timestamp"] if "timestamp" in keys else []
+        changes = stored.join(noted, ID_COLUMNS[table], "left_semi").join(new, same_key).where(~same).select(
+            ID_COLUMNS[table], *kept, *[F.col(f"_{c}").alias(c) for c in columns]).checkpoint()
         if not changes.isEmpty():
             wh.amend(table, changes)
 
@@ -407,18 +467,12 @@ def amend_station_updates(spark: SparkSession, updates: DataFrame, database: str
     differing(wh.table("locations"), places, ["country", "region"], "locations", ["alpha_3", "latitude", "longitude"])
     values = _winning_values(rows).select("country", "region", "sensor_type", "timestamp", *route_value(
         F.col("sensor_type"), F.col("value"), F.lit(None).cast("int"))).drop("bool_reading")
-    readings = wh.table("sensor_readings").join(wh.table("sensors"), "sensor_id").join(
+    readings = wh.readings_of(rows).join(wh.table("sensors"), "sensor_id").join(
         wh.table("locations").select("location_id", "country", "region"), "location_id")
     differing(readings, values, ["country", "region", "sensor_type", "timestamp"], "sensor_readings",
               ["int_reading", "float_reading"])
 
 
-def _materialize(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Write rows below the shared checkpoint folder and read them back,
-    fixing nondeterministic ids and cutting the lineage."""
-    return rows.checkpoint(eager=True)
-
-
 def sql_query(spark: SparkSession, tables: dict[str, DataFrame], query: str, args: dict | None = None) -> DataFrame:
     """Run caller SQL against the warehouse tables, registered as views by name.
 

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from climaframe import jobs
+from climaframe import jobs, schemas
 from climaframe.operators import quality
 from climaframe.plans import warehouse, wrangle
 from climaframe.streaming import station_upsert
@@ -185,3 +185,47 @@ def test_station_csv_keeps_text_and_gaps(spark, out_dir):
               "metric string, value double")
     wrangle.write_station_csv(stations, out_dir, ["Neuschnee"])
     assert _rows(wrangle.read_station_csv(spark, f"{out_dir}/Neuschnee", "Neuschnee"), *columns) == rows
+
+
+def _readings(spark, rows):
+    return spark.createDataFrame([(i, dt.date(year, 1, 1) if year else None, None, value, None, 1) for i, year, value in rows],
+                                 schemas.SENSOR_READINGS)
+
+
+def test_amending_touches_its_years_and_keeps_what_others_append(spark):
+    db = _db("amend")
+
+    class Busy(warehouse.Warehouse):
+        """A warehouse to which another job appends while rows are being amended."""
+
+        def _new_folder(self, table):
+            warehouse.Warehouse(spark, db).append(table, _readings(spark, [(7, 2000, 7.0), (8, 2001, 8.0)]))
+            return super()._new_folder(table)
+
+    wh = warehouse.create_tables(spark, db)
+    wh.append("sensor_readings", _readings(spark, [(1, 2000, 1.0), (2, 2000, 2.0), (3, 2001, 3.0), (4, None, 4.0)]))
+    untouched = set(warehouse._files(wh._open("sensor_readings").where("year <> 2000 AND year <> 0")))
+    Busy(spark, db).amend("sensor_readings", _readings(spark, [(1, 2000, None), (4, None, 5.0)]).select(
+        "sensor_reading_id", "timestamp", "float_reading"))
+    assert _rows(wh.table("sensor_readings"), "sensor_reading_id", "float_reading") == [
+        (1, None), (2, 2.0), (3, 3.0), (4, 5.0), (7, 7.0), (8, 8.0)]
+    assert untouched <= set(warehouse._files(wh._open("sensor_readings")))
+
+
+def test_an_update_reads_only_its_years(spark):
+    wh = warehouse.create_tables(spark, _db("years"))
+    wh.append("sensor_readings", _readings(spark, [(at, 1990 + at, 1.0) for at in range(1, 6)]))
+    some = wh.readings_of(_readings(spark, [(0, 1993, None)]))
+    assert [file.split("/")[-2] for file in warehouse._files(wh._open("sensor_readings").where("year = 1993"))] == ["year=1993"]
+    assert "PartitionFilters: [isnotnull(year" in some._jdf.queryExecution().toString() and some.count() == 1
+
+
+def test_ids_are_never_given_twice(spark):
+    wh = warehouse.create_tables(spark, _db("ids"))
+    wh.append("sensors", spark.createDataFrame([(5, "co2", 1)], schemas.SENSORS))
+    sensor = spark.createDataFrame([("co2", 1)], "sensor_type string, location_id long")
+    first = wh.number("sensors", sensor).first()["sensor_id"]  # never appended
+    second = wh.number("sensors", sensor).first()["sensor_id"]
+    assert 5 < first < second
+    wh.append("sensors", spark.createDataFrame([(second + 10, "co2", 1)], schemas.SENSORS))
+    assert wh.max_id("sensors") == second + 10
