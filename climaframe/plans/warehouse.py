@@ -66,7 +66,7 @@ class Warehouse:
         The file listing is refreshed first: another session (a streaming
         query's, for one) may have appended since this session last read it.
         """
-        return self._open(table).select(*WAREHOUSE[table].fieldNames())
+        return self._open(table).drop("year")
 
     def _open(self, table: str) -> DataFrame:
         self.spark.catalog.refreshTable(self.name(table))
