@@ -133,6 +133,18 @@ def test_updates_of_a_station_with_a_long_name_are_stored(spark):
     assert warehouse.apply_station_updates(spark, updates, db).count() == 0
 
 
+def test_streamed_updates_of_a_station_with_a_long_name_are_stored(spark, out_dir):
+    db = _db("longstream")
+    spark.createDataFrame([_update("a", dt.datetime(2020, 1, 1), 1999, LONG_NAME, 1.0)], UPDATES).write.parquet(
+        f"{out_dir}/landing/0")
+    station_upsert.start_station_upsert(
+        spark, f"{out_dir}/landing/*", db, f"{out_dir}/log", f"{out_dir}/progress").awaitTermination()
+    station_upsert.flush(spark, f"{out_dir}/log", db)
+    wh = warehouse.Warehouse(spark, db)
+    assert _rows(wh.table("locations"), "region") == [(LONG_NAME,)]
+    assert _rows(wh.table("sensor_readings"), "float_reading") == [(1.0,)]
+
+
 def test_streamed_stations_take_their_earliest_coordinates(spark, out_dir):
     """New stations are stored as the batch update stores them, whichever year their updates arrive."""
     drops = [
