@@ -211,6 +211,17 @@ def test_station_csv_keeps_text_and_gaps(spark, out_dir):
     assert _rows(wrangle.read_station_csv(spark, f"{out_dir}/Neuschnee", "Neuschnee"), *columns) == rows
 
 
+def test_station_csv_of_a_station_with_a_long_name_is_stored(spark, out_dir):
+    stations = spark.createDataFrame(
+        [(2000, "Aland", "ALD", LONG_NAME, 1.5, 2.5, "Neuschnee", 3.0)],
+        "year int, country string, alpha_3 string, region string, latitude double, longitude double, "
+        "metric string, value double")
+    wrangle.write_station_csv(stations, out_dir, ["Neuschnee"])
+    added = warehouse.apply_station_updates(
+        spark, wrangle.read_station_csv(spark, f"{out_dir}/Neuschnee", "Neuschnee"), _db("longcsv"))
+    assert _rows(added, "region", "int_reading") == [(LONG_NAME, 3)]
+
+
 def _readings(spark, rows):
     return spark.createDataFrame([(i, dt.date(year, 1, 1) if year else None, None, value, None, 1) for i, year, value in rows],
                                  schemas.SENSOR_READINGS)
