@@ -103,16 +103,20 @@ def duplicate_natural_keys(readings: DataFrame) -> DataFrame:
     """Readings of one sensor and date stored under more than one id.
 
     ``values`` counts distinct non-null values of the integer and the float
-    column separately and adds them.
+    column separately and adds them.  Most dates have one id: they are left out by
+    their smallest and largest id, before anything distinct is counted.
     """
-    distinct = readings.select("sensor_id", "timestamp", "sensor_reading_id", "int_reading",
-                               "float_reading").dropDuplicates(["sensor_id", "timestamp", "sensor_reading_id"])
-    return distinct.groupBy("sensor_id", "timestamp").agg(
+    several = readings.groupBy("sensor_id", "timestamp").agg(
+        F.min("sensor_reading_id").alias("least"), F.max("sensor_reading_id").alias("most")).where(
+        "least < most").select(F.col("sensor_id").alias("_sensor"), F.col("timestamp").alias("_date"))
+    repeated = readings.join(several, F.col("sensor_id").eqNullSafe(F.col("_sensor"))
+                             & F.col("timestamp").eqNullSafe(F.col("_date")), "left_semi")
+    return repeated.groupBy("sensor_id", "timestamp").agg(
         F.count_distinct("sensor_reading_id").alias("ids"),
         (F.count_distinct("int_reading") + F.count_distinct("float_reading")).alias("values"),
         F.min("sensor_reading_id").alias("min_id"),
         F.max("sensor_reading_id").alias("max_id"),
-    ).filter(F.col("ids") >= 2).select(
+    ).select(
         "sensor_id", "timestamp", "ids", F.col("values").cast("long").alias("values"), "min_id", "max_id")
 
 
