@@ -165,6 +165,20 @@ def test_results_survive_repartition(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_readings_per_task_are_bounded(spark, monkeypatch):
+    from climaframe.operators import facts
+    monkeypatch.setattr(facts, "TASK_READINGS", 100)
+    ids = spark.range(4000)
+    readings = ids.selectExpr("id AS sensor_reading_id", "DATE'2000-01-01' AS timestamp", "1 AS int_reading",
+                              "2.0D AS float_reading", "true AS bool_reading", "id % 1000 AS sensor_id")
+    sensors = spark.range(1000).selectExpr("id AS sensor_id", "'co2' AS sensor_type", "id AS location_id")
+    places = spark.range(1000).selectExpr("id AS location_id", "0D AS latitude", "0D AS longitude",
+                                          "'a' AS region", "'b' AS country", "'c' AS alpha_3")
+    found = facts.reading_facts(readings.union(readings), facts.sensor_dimension(sensors, places))
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 200
+
+
 def _uneven_series(spark):
     """Three series of different lengths with null values, repeated dates and
     reading ids out of date order; rows are shuffled before use."""
