@@ -7,6 +7,8 @@ whatever is ordered by year within a station stays small.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,21 +119,32 @@ def global_temperature(values: DataFrame, locations: DataFrame, first_year: int
         F.sum("stations").alias("stations"))
 
 
-def _nearest_centres(anomalies: DataFrame, centres: list[dict[int, float]]) -> DataFrame:
-    """Station years with the ``nearest`` centre of their station: its ``distance`` and number, ``cluster``.
+def _nearest_centres(stations: DataFrame, centres: list[dict[int, float]]) -> DataFrame:
+    """Stations with the ``nearest`` centre: its ``distance`` and number, ``cluster``.
 
-    ``centres`` hold an anomaly for each year; the calendar bounds their size.
+    ``stations`` hold their anomalies as ``years``, ``centres`` one anomaly for each year;
+    the calendar bounds the size of both.
     """
-    years = sorted({year for centre in centres for year in centre})
-    table = anomalies.sparkSession.createDataFrame(
-        [(year, [centre.get(year) for centre in centres]) for year in years], "year int, centres array<double>")
-    station = Window.partitionBy("location_id")
-    choices = [F.lit(None).cast("struct<distance:double,cluster:int>")]
-    for at in range(len(centres)):
-        distance = F.avg(F.pow(F.col("anomaly") - F.col("centres")[at], F.lit(2))).over(station)
-        choices.append(F.when(distance.isNotNull(), F.struct(distance.alias("distance"), F.lit(at + 1).alias("cluster"))))
-    return anomalies.join(F.broadcast(table), "year", "left").select(
-        "location_id", "year", "anomaly", F.array_min(F.array(*choices)).alias("nearest"))
+    known = sorted({year for centre in centres for year in centre})
+    tables = [np.array([centre.get(year, np.nan) for year in known] + [np.nan]) for centre in centres]
+
+    @F.pandas_udf("distance double, cluster int")
+    def nearest(years: pd.Series, anomalies: pd.Series) -> pd.DataFrame:
+        lengths = years.map(len).to_numpy()
+        first, flat, values = lengths.cumsum() - lengths, np.concatenate(years.tolist()), np.concatenate(anomalies.tolist())
+        # Years that no centre has are looked up behind the last known one.
+        place = np.where(np.isin(flat, known), np.searchsorted(known, flat), len(known))
+        distance, cluster = np.full(len(years), np.inf), np.zeros(len(years), int)
+        for number, centre in enumerate(tables, 1):
+            squares = np.square(values - centre[place])
+            shared = np.add.reduceat(~np.isnan(squares), first, dtype=int)
+            mean = np.where(shared > 0, np.add.reduceat(np.nan_to_num(squares), first) / np.maximum(shared, 1), np.inf)
+            cluster[mean < distance] = number
+            distance = np.minimum(distance, mean)
+        found = pd.DataFrame({"distance": distance, "cluster": pd.Series(cluster, dtype="Int32")})
+        return found.where(found["cluster"] > 0)
+
+    return stations.withColumn("nearest", nearest("years.year", "years.anomaly"))
 
 
 def similar_climates(values: DataFrame, k: int = 8, rounds: int = 20) -> DataFrame:
@@ -142,17 +155,16 @@ def similar_climates(values: DataFrame, k: int = 8, rounds: int = 20) -> DataFra
     most years.  In each round every station joins its nearest centre, then each
     centre becomes the mean of its members, year by year; one without members stays.
     Ties go to the smaller id and number.  A station that shares no year with any
-    centre has no cluster.
+    centre has no cluster.  The years of a station are one row, so that a round
+    shuffles only the means.
     """
-    anomalies = station_anomalies(station_years(values)).select("location_id", "year", "anomaly").repartition(
-        "location_id").checkpoint()
-    longest = [row["location_id"] for row in anomalies.groupBy("location_id").count().orderBy(
-        F.desc("count"), "location_id").limit(k).collect()]
-    centres: list[dict[int, float]] = [{} for _ in longest]
-    for row in anomalies.where(F.col("location_id").isin(longest)).collect():
-        centres[longest.index(row["location_id"])][row["year"]] = row["anomaly"]
+    stations = station_anomalies(station_years(values)).groupBy("location_id").agg(
+        F.collect_list(F.struct("year", "anomaly")).alias("years")).checkpoint()
+    longest = stations.orderBy(F.desc(F.size("years")), "location_id").limit(k).collect()
+    centres: list[dict[int, float]] = [dict(row["years"]) for row in longest]
     for _ in range(rounds - 1):
-        means = _nearest_centres(anomalies, centres).where("nearest IS NOT NULL").groupBy("nearest.cluster", "year").agg(
+        members = _nearest_centres(stations, centres).where("nearest.cluster IS NOT NULL")
+        means = members.select("nearest.cluster", F.inline("years")).groupBy("cluster", "year").agg(
             F.avg("anomaly").alias("mean")).collect()
         moved: list[dict[int, float]] = [{} for _ in centres]
         for row in means:
@@ -163,8 +175,7 @@ def similar_climates(values: DataFrame, k: int = 8, rounds: int = 20) -> DataFra
                for new, old in zip(moved, centres)):
             break
         centres = moved
-    return _nearest_centres(anomalies, centres).groupBy("location_id").agg(F.first("nearest").alias("n")).select(
-        "location_id", "n.cluster", "n.distance")
+    return _nearest_centres(stations, centres).select("location_id", "nearest.cluster", "nearest.distance")
 
 
 # DuckDB statements of the same results, used as tests of the plans above.

@@ -96,6 +96,13 @@ def test_groups_equal_a_plain_loop(spark, rounds):
     assert stations.similar_climates(series(spark, [])).count() == 0
 
 
+def test_stations_stay_in_place_while_they_are_grouped(spark, capsys):
+    rows = [(s, "a", 1950 + y, float(s * y % 7)) for s in range(9) for y in range(12)]
+    stations.similar_climates(series(spark, rows), 2, 3).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_refreshed_series_match_sql_and_stay(spark, dataset):
     root = os.path.join(data_root(), dataset)
