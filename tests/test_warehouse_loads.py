@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 from pyspark.sql import functions as F
 
 from climaframe import jobs, schemas
-from climaframe.operators import quality
+from climaframe.operators import facts, quality
 from climaframe.plans import warehouse, wrangle
 from climaframe.streaming import station_upsert
 from climaframe.tables import TableSet
@@ -70,6 +71,23 @@ def test_sql_query_binds_parameters(spark, sf001):
     assert got.first()["n"] > 0
 
 
+def test_default_sql_query_bounds_the_readings_of_a_task(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(facts, "TASK_READINGS", 100)
+    readings = spark.range(2000).selectExpr(
+        "id AS sensor_reading_id", "id % 4 AS sensor_id", "CAST(NULL AS INT) AS int_reading",
+        "IF(id % 10 = 0, NULL, 1.5D) AS float_reading")
+    readings.union(readings).write.parquet(f"{out_dir}/sensor_readings.parquet")
+    spark.range(4).selectExpr("id AS sensor_id", "IF(id < 2, 'co2', 'temperature') AS sensor_type",
+                              "id % 2 AS location_id").write.parquet(f"{out_dir}/sensors.parquet")
+    spark.range(2).selectExpr("id AS location_id", "IF(id = 0, 'A', 'B') AS country").write.parquet(
+        f"{out_dir}/locations.parquet")
+    got = jobs.sql_query(spark, out_dir)
+    assert sorted(map(tuple, got.collect())) == [
+        ("A", "co2", 500, 400), ("A", "temperature", 500, 400), ("B", "co2", 500, 500), ("B", "temperature", 500, 500)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(sensor_reading_id#\d+L?, 40\), REPARTITION_BY_NUM", plan)
+
+
 LOCATED = ["country", "region", "alpha_3", "latitude", "longitude"]
 UPDATES = station_upsert.UPDATE_SCHEMA
 
